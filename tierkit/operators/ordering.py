@@ -24,14 +24,6 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def global_positions(df: DataFrame, order: Sequence[ColumnLike],
                      partition_by: Sequence[str] = (), out: str = "position",
                      n_ranges: int | None = None) -> DataFrame:
@@ -60,11 +52,18 @@ def global_positions(df: DataFrame, order: Sequence[ColumnLike],
     before = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    offsets = bounded_broadcast(offsets.drop("_n"))
-    joined = ranged.join(offsets, _null_safe_on(ranged, offsets, ["_range", *partition_by]))
-    return (joined
-            .withColumn(out, (offsets["_offset"] + ranged["_seq"] - offsets["_first"] + 1))
-            .select(*[ranged[c] for c in df.columns], F.col(out)))
+    # Renamed so the join back to ``ranged`` is not an ambiguous self-join.
+    keys_out = ["_range", *partition_by]
+    offsets = offsets.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(keys_out)],
+                             "_offset", "_first")
+    offsets = bounded_broadcast(offsets)
+    cond = None
+    for i, c in enumerate(keys_out):
+        term = F.col(c).eqNullSafe(F.col(f"_o{i}"))
+        cond = term if cond is None else cond & term
+    return (ranged.join(offsets, cond)
+            .withColumn(out, F.col("_offset") + F.col("_seq") - F.col("_first") + 1)
+            .select(*df.columns, out))
 
 
 def global_rank(df: DataFrame, value: str, tiebreak: Sequence[ColumnLike],
@@ -75,10 +74,11 @@ def global_rank(df: DataFrame, value: str, tiebreak: Sequence[ColumnLike],
     """
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     positioned = global_positions(df, [key, *tiebreak], out="_pos")
-    first = positioned.groupBy(value).agg(F.min("_pos").alias(out))
+    first = (positioned.groupBy(value).agg(F.min("_pos").alias(out))
+             .withColumnRenamed(value, "_value"))
     first = bounded_broadcast(first)
-    joined = positioned.join(first, positioned[value].eqNullSafe(first[value]))
-    return joined.select(*[positioned[c] for c in df.columns], first[out])
+    return (positioned.join(first, F.col(value).eqNullSafe(F.col("_value")))
+            .select(*df.columns, out))
 
 
 def top_k_per_group(df: DataFrame, group_by: Sequence[str], order: Sequence[ColumnLike],
