@@ -7,6 +7,7 @@ import decimal
 import math
 import os
 import tempfile
+import time
 
 import duckdb
 import pytest
@@ -18,6 +19,11 @@ TABLES = ("unit_classes", "class_stats", "class_promotions", "weapon_types", "cl
           "poll_flags", "poll_ballots")
 
 
+# Collected timestamps are rendered in the process time zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
