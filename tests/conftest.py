@@ -90,9 +90,33 @@ def duck_rows(folder: str, sql: str) -> list:
     return normalise(duck(folder).execute(sql).fetchall())
 
 
+def _normalised_select(schema, source: str) -> str:
+    from pyspark.sql import types as T
+    exprs = []
+    for f in schema.fields:
+        c = f'"{f.name}"'
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
+            exprs.append(f"round(CAST({c} AS DOUBLE), 6) AS {c}")
+        elif isinstance(f.dataType, T.TimestampType):
+            exprs.append(f"CAST({c} AS TIMESTAMPTZ) AS {c}")
+        else:
+            exprs.append(c)
+    return f"SELECT {', '.join(exprs)} FROM {source}"
+
+
 def assert_same(df, folder: str, sql: str):
-    got = spark_rows(df)
-    want = duck_rows(folder, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    mismatch = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not mismatch, mismatch[:5]
+    """The Spark result equals the reference SQL's rows as a multiset.
+
+    The Spark rows are written to Parquet and both sides are compared inside
+    DuckDB, doubles rounded to six places.
+    """
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/result"
+    df.write.parquet(out)
+    con = duck(folder)
+    got = _normalised_select(df.schema, f"read_parquet('{out}/*.parquet')")
+    want = _normalised_select(df.schema, f"({sql}) AS oracle")
+    n_got = con.execute(f"SELECT count(*) FROM ({got})").fetchone()[0]
+    n_want = con.execute(f"SELECT count(*) FROM ({want})").fetchone()[0]
+    extra = con.execute(f"SELECT * FROM (({got}) EXCEPT ALL ({want})) LIMIT 5").fetchall()
+    missing = con.execute(f"SELECT * FROM (({want}) EXCEPT ALL ({got})) LIMIT 5").fetchall()
+    assert n_got == n_want and not extra and not missing, (n_got, n_want, extra, missing)
