@@ -16,5 +16,9 @@ def rank_level(rank: Column) -> Column:
 
 
 def rank_letter(level: Column) -> Column:
-    """The rank letter of a level from ``rank_level``; null stays null."""
-    return F.element_at(F.array(*[F.lit(r) for r in WEAPON_RANKS]), level)
+    """The rank letter of a level from ``rank_level``; null stays null.
+
+    The null check is explicit: ``element_at`` over a literal array does not
+    reliably return null for a null index.
+    """
+    return F.when(level.isNotNull(), F.element_at(F.array(*[F.lit(r) for r in WEAPON_RANKS]), level))

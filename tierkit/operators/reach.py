@@ -96,9 +96,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
                   .distinct())
     undirected = bounded_broadcast(undirected)
     labels = nodes.select(F.col(node).alias("u")).distinct().withColumn("label", F.col("u"))
-    rounds = 0
     while True:
-        rounds += 1
         offered = (undirected.join(labels.withColumnRenamed("u", "v"), "v")
                    .select("u", "label"))
         stepped = labels.unionByName(offered).groupBy("u").agg(F.min("label").alias("label"))
@@ -107,7 +105,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
                   .join(stepped.alias("t"), F.col("s.label") == F.col("t.u"), "left")
                   .select(F.col("s.u").alias("u"),
                           F.least(F.col("s.label"), F.col("t.label")).alias("label")))
-        jumped = jumped.checkpoint() if rounds % _CHECKPOINT_EVERY == 0 else jumped.cache()
+        # The self-join doubles the plan each round; checkpointing every round
+        # keeps it one round deep.
+        jumped = jumped.checkpoint()
         changed = (jumped.alias("n").join(labels.alias("o"), "u")
                    .filter(F.col("n.label") != F.col("o.label")))
         if changed.isEmpty():

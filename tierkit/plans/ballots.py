@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tierkit.operators.ballots import (BALLOT_COLUMNS, ENTRY, ROUND_CLOSES, ballot_reasons,
                                        counted_ballots, known_entries, normalise_channel)
+from tierkit.functions.time import hour_start
 from tierkit.operators.ordering import global_rank, top_k_per_group
 from tierkit.session import work_dir
 from tierkit.sources.tables import read_table
@@ -40,7 +41,7 @@ def ballot_tally(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_ballot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted ballots and voters per game and hour of casting."""
     return (_counted(spark, data_dir)
-            .groupBy("game", F.date_trunc("hour", "cast_at").alias("hour_start"))
+            .groupBy("game", hour_start(F.col("cast_at")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n_ballots"),
                  F.count_distinct("voter_id").alias("n_voters")))
 
@@ -53,7 +54,7 @@ def daily_sliding_counts(spark: SparkSession, data_dir: str, width_hours: int =
     hourly counts, never on single ballots.
     """
     hourly = (_counted(spark, data_dir)
-              .groupBy("game", F.date_trunc("hour", "cast_at").alias("hour_start"))
+              .groupBy("game", hour_start(F.col("cast_at")).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("n")))
     back = F.explode(F.sequence(F.lit(0), F.lit(width_hours - 1))).alias("back")
     spread = hourly.select("game", "hour_start", "n", back).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,7 +34,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Lineage cuts and the stores written by the load and streaming jobs live
     here, so every executor sees them. The folder comes from
-    ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
+    ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``. A session
+    in local mode that names none gets a fresh scratch folder, since its one
+    machine is the whole cluster; any other session must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tierkit-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster")
 
