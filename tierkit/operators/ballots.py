@@ -35,17 +35,22 @@ def known_entries(votes: DataFrame) -> DataFrame:
     return votes.select(*ENTRY).distinct()
 
 
-def counted_ballots(ballots: DataFrame, votes: DataFrame, opens: dt.datetime = ROUND_OPENS,
-                    closes: dt.datetime = ROUND_CLOSES) -> DataFrame:
+def counted_ballots(ballots: DataFrame, votes: DataFrame, columns: list[str] | None = None,
+                    opens: dt.datetime = ROUND_OPENS, closes: dt.datetime = ROUND_CLOSES) -> DataFrame:
     """One row per ballot_id that names a known entry and was cast in the round.
 
-    The time filter reaches the Parquet scan; the entry check is a semi join
-    against the entries, broadcast when proven small; only then are repeated
-    deliveries removed by ballot_id.
+    ``columns`` are the ballot columns the caller needs (all by default);
+    ballot_id is always kept. The time filter reaches the Parquet scan; the
+    entry check is a semi join against the entries, broadcast when proven
+    small; only then are repeated deliveries removed. Copies of a ballot are
+    identical, so a hash ``distinct`` over the kept columns leaves exactly
+    one row per ballot_id (``duplicate_ballot_report`` shows whether the
+    log keeps that promise).
     """
+    keep = list(dict.fromkeys(["ballot_id", *(columns or BALLOT_COLUMNS)]))
     valid = ballots.filter(in_round(F.col("cast_at"), opens, closes))
     valid = valid.join(bounded_broadcast(known_entries(votes)), ENTRY, "left_semi")
-    return valid.dropDuplicates(["ballot_id"])
+    return valid.select(*keep).distinct()
 
 
 def normalise_channel(channel: Column) -> Column:

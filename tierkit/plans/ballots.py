@@ -22,9 +22,9 @@ from tierkit.sources.tables import read_table
 HOUR_SECONDS = 3600
 
 
-def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
+def _counted(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return counted_ballots(read_table(spark, data_dir, "poll_ballots"),
-                           read_table(spark, data_dir, "poll_votes"))
+                           read_table(spark, data_dir, "poll_votes"), list(columns))
 
 
 def tally(counted: DataFrame) -> DataFrame:
@@ -35,12 +35,12 @@ def tally(counted: DataFrame) -> DataFrame:
 
 def ballot_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted ballots and distinct voters of each entry."""
-    return tally(_counted(spark, data_dir))
+    return tally(_counted(spark, data_dir, "char_id", "game", "voter_id"))
 
 
 def hourly_ballot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted ballots and voters per game and hour of casting."""
-    return (_counted(spark, data_dir)
+    return (_counted(spark, data_dir, "game", "cast_at", "voter_id")
             .groupBy("game", hour_start(F.col("cast_at")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n_ballots"),
                  F.count_distinct("voter_id").alias("n_voters")))
@@ -53,7 +53,7 @@ def daily_sliding_counts(spark: SparkSession, data_dir: str, width_hours: int =
     joins the ``width_hours`` windows that contain it. The fan-out works on
     hourly counts, never on single ballots.
     """
-    hourly = (_counted(spark, data_dir)
+    hourly = (_counted(spark, data_dir, "game", "cast_at")
               .groupBy("game", hour_start(F.col("cast_at")).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("n")))
     back = F.explode(F.sequence(F.lit(0), F.lit(width_hours - 1))).alias("back")
@@ -105,12 +105,13 @@ def sessions(ballots: DataFrame, gap_seconds: int = 1800, bucket_seconds: int =
 
 def voter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each voter's counted ballots grouped into sessions split by 30 idle minutes."""
-    return sessions(_counted(spark, data_dir).filter(F.col("voter_id").isNotNull()))
+    return sessions(_counted(spark, data_dir, "voter_id", "cast_at", "char_id", "game")
+                    .filter(F.col("voter_id").isNotNull()))
 
 
 def approx_distinct_voters(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Counted ballots and an estimate of distinct voters per game (HyperLogLog++)."""
-    return (_counted(spark, data_dir).groupBy("game")
+    return (_counted(spark, data_dir, "game", "voter_id").groupBy("game")
             .agg(F.count(F.lit(1)).alias("n_ballots"),
                  F.approx_count_distinct("voter_id", rsd).cast("double").alias("voters_estimate")))
 
@@ -122,7 +123,7 @@ def approx_top_entries(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     row per entry, and the top k are taken per partition before merging, so
     exact counts cost no more than a sketch here and carry no error.
     """
-    counts = _counted(spark, data_dir).groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("n_estimate"))
+    counts = _counted(spark, data_dir, *ENTRY).groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("n_estimate"))
     top = counts.orderBy(F.col("n_estimate").desc(), "char_id", "game").limit(k)
     place = F.row_number().over(Window.orderBy(F.col("n_estimate").desc(), "char_id", "game"))
     return top.select(place.cast("int").alias("place"), "char_id", "game", "n_estimate")
@@ -130,7 +131,7 @@ def approx_top_entries(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted ballots per game and normalised channel, with the channel's share of the game."""
-    per = (_counted(spark, data_dir)
+    per = (_counted(spark, data_dir, "game", "channel")
            .groupBy("game", normalise_channel(F.col("channel")).alias("channel"))
            .agg(F.count(F.lit(1)).alias("n_ballots")))
     return per.withColumn("share", (F.col("n_ballots") / F.sum("n_ballots").over(
@@ -139,7 +140,7 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_standings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The top k entries of each game by counted ballots; ties share a rank."""
-    t = tally(_counted(spark, data_dir))
+    t = tally(_counted(spark, data_dir, "char_id", "game", "voter_id"))
     ranked = top_k_per_group(t, ["game"], [F.col("n_ballots").desc()], k, out="rank", ties=True)
     return ranked.select("game", F.col("rank").cast("int"), "char_id", "n_ballots")
 
@@ -148,8 +149,9 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published ranking against the rank by counted ballots over the whole poll."""
     votes = read_table(spark, data_dir, "poll_votes")
     published = votes.groupBy(*ENTRY).agg(F.first("ranking").alias("published_ranking"))
-    counts = tally(counted_ballots(read_table(spark, data_dir, "poll_ballots"), votes))
-    joined = (published.join(counts.select(*ENTRY, "n_ballots"), ENTRY, "left")
+    counts = (counted_ballots(read_table(spark, data_dir, "poll_ballots"), votes, ENTRY)
+              .groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("n_ballots")))
+    joined = (published.join(counts, ENTRY, "left")
               .withColumn("n_ballots", F.coalesce(F.col("n_ballots"), F.lit(0)).cast("bigint")))
     ranked = global_rank(joined, "n_ballots", ["char_id", "game"], out="new_rank")
     return ranked.select("char_id", "game", "published_ranking", "n_ballots",
@@ -159,7 +161,7 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_voters(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k voters with the most counted ballots."""
-    per = (_counted(spark, data_dir).filter(F.col("voter_id").isNotNull())
+    per = (_counted(spark, data_dir, "voter_id", "char_id", "game").filter(F.col("voter_id").isNotNull())
            .groupBy("voter_id").agg(F.count(F.lit(1)).alias("n_ballots"),
                                     F.count_distinct("char_id", "game").alias("n_entries")))
     top = per.orderBy(F.col("n_ballots").desc(), "voter_id").limit(k)
@@ -181,8 +183,8 @@ def duplicate_ballot_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_ballot_report(spark: SparkSession, data_dir: str, late_seconds: int = 600,
                        closes: dt.datetime = ROUND_CLOSES) -> DataFrame:
     """Per game: ballots, late arrivals, arrivals after closing and the worst delay."""
-    ballots = (read_table(spark, data_dir, "poll_ballots")
-               .filter(F.col("cast_at").isNotNull()).dropDuplicates(["ballot_id"]))
+    ballots = (read_table(spark, data_dir, "poll_ballots").filter(F.col("cast_at").isNotNull())
+               .select("ballot_id", "game", "cast_at", "received_at").distinct())
     delay_us = F.unix_micros("received_at") - F.unix_micros("cast_at")
     return (ballots.withColumn("_delay", delay_us).groupBy("game").agg(
         F.count(F.lit(1)).alias("n_ballots"),
