@@ -100,7 +100,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
         offered = (undirected.join(labels.withColumnRenamed("u", "v"), "v")
                    .select("u", "label"))
         stepped = labels.unionByName(offered).groupBy("u").agg(F.min("label").alias("label"))
-        # Pointer jumping: take the label of one's label, halving chain lengths.
+        # Pointer jumping: take the label of one's label, shortening chains.
         jumped = (stepped.alias("s")
                   .join(stepped.alias("t"), F.col("s.label") == F.col("t.u"), "left")
                   .select(F.col("s.u").alias("u"),
