@@ -4,8 +4,8 @@ A window without partitioning, or partitioned by a column of two or three
 values, moves its rows into one or a few tasks. ``global_positions`` instead
 splits the sorted key space into ranges of about equal size, numbers rows
 within each range and adds the count of the ranges before it, so every range
-is numbered by its own task and only one row per range travels to the
-driver's plan as an offset.
+is numbered by its own task; the offsets, one row per range, are broadcast
+back to the ranges.
 """
 
 from __future__ import annotations
