@@ -83,33 +83,57 @@ def transitive_reach(members: DataFrame, edges: DataFrame, entity: str = "char_i
             .groupBy(entity, node).agg(F.min("hops").cast("int").alias("hops")))
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
+    both = _both_ways(edges)
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return (both.filter(F.col("v") > F.col("u")).join(low, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    both = _both_ways(edges)
+    smaller = both.filter(F.col("v") < F.col("u"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = (smaller.join(low, "u").filter(F.col("v") != F.col("m"))
+              .select(F.col("v").alias("u"), F.col("m").alias("v")))
+    return spokes.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _normalised(edges: DataFrame) -> DataFrame:
+    return edges.select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct()
+
+
 def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
                          left: str = "a", right: str = "b") -> DataFrame:
     """(node, component): each node labelled by the smallest node it connects to.
 
-    Links count in both directions. Labels spread by repeated minimum over
-    neighbours until no label changes; an isolated node keeps its own name.
+    Links count in both directions. The edge set is rewritten by alternating
+    large-star and small-star steps until it stops changing, at which point
+    every component is a star around its smallest node; the number of rounds
+    grows with the logarithm of the component size, not with its diameter.
+    An isolated node keeps its own name.
     """
-    undirected = (links.select(F.col(left).alias("u"), F.col(right).alias("v"))
-                  .unionByName(links.select(F.col(right).alias("u"), F.col(left).alias("v")))
-                  .filter(F.col("u").isNotNull() & F.col("v").isNotNull())
-                  .distinct())
-    undirected = bounded_broadcast(undirected)
-    labels = nodes.select(F.col(node).alias("u")).distinct().withColumn("label", F.col("u"))
+    edges = (links.select(F.col(left).alias("u"), F.col(right).alias("v"))
+             .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
+             .distinct()).checkpoint()
     while True:
-        offered = (undirected.join(labels.withColumnRenamed("u", "v"), "v")
-                   .select("u", "label"))
-        stepped = labels.unionByName(offered).groupBy("u").agg(F.min("label").alias("label"))
-        # Pointer jumping: take the label of one's label, shortening chains.
-        jumped = (stepped.alias("s")
-                  .join(stepped.alias("t"), F.col("s.label") == F.col("t.u"), "left")
-                  .select(F.col("s.u").alias("u"),
-                          F.least(F.col("s.label"), F.col("t.label")).alias("label")))
-        # The self-join doubles the plan each round; checkpointing every round
-        # keeps it one round deep.
-        jumped = jumped.checkpoint()
-        changed = (jumped.alias("n").join(labels.alias("o"), "u")
-                   .filter(F.col("n.label") != F.col("o.label")))
+        rewritten = _small_star(_large_star(edges)).checkpoint()
+        old = _normalised(edges).withColumn("_old", F.lit(True))
+        new = _normalised(rewritten).withColumn("_new", F.lit(True))
+        changed = (new.join(old, ["a", "b"], "full_outer")
+                   .filter(F.col("_old").isNull() | F.col("_new").isNull()))
+        edges = rewritten
         if changed.isEmpty():
-            return jumped.select(F.col("u").alias(node), F.col("label").alias("component"))
-        labels = jumped
+            break
+    centre = (_both_ways(edges).groupBy("u").agg(F.min("v").alias("m")))
+    labelled = (nodes.select(F.col(node).alias("u")).distinct()
+                .join(centre, "u", "left")
+                .select(F.col("u").alias(node),
+                        F.least(F.col("u"), F.coalesce(F.col("m"), F.col("u"))).alias("component")))
+    return labelled
