@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierkit.operators.checks import (class_kinds, duplicate_keys, exactly_one_violations,
-                                      null_counts, orphan_counts, overlong_counts)
+                                      must_match, must_not_match, null_counts, orphan_counts,
+                                      overlong_counts)
 from tierkit.operators.joins import bounded_broadcast
 from tierkit.sources.specs import POLL_DATASET, ROSTER_DATASET, SPECS, TableSpec
 from tierkit.sources.tables import read_table
@@ -71,23 +72,24 @@ def check_single_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_reclass_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reclass rows whose target is not a base class of the catalogue."""
-    kinds = bounded_broadcast(class_kinds(read_table(spark, data_dir, "unit_classes"))
-                              .withColumnRenamed("class_name", "base_class_name"))
-    rows = read_table(spark, data_dir, "reclasses").join(kinds, "base_class_name", "left")
-    failing = rows.filter(~F.coalesce(F.col("has_base"), F.lit(False)))
-    reason = F.when(F.col("has_promoted"), F.lit("promoted")).otherwise(F.lit("unknown"))
-    return (failing.groupBy("char_id", "base_class_name", reason.alias("reason"))
+    classes = read_table(spark, data_dir, "unit_classes").withColumnRenamed("class_name", "base_class_name")
+    failing = must_match(read_table(spark, data_dir, "reclasses"), classes, ["base_class_name"],
+                         ~F.col("is_promoted"))
+    promoted = (classes.filter(F.col("is_promoted")).select("base_class_name").distinct()
+                .withColumn("reason", F.lit("promoted")))
+    return (failing.join(promoted, "base_class_name", "left")
+            .groupBy("char_id", "base_class_name",
+                     F.coalesce(F.col("reason"), F.lit("unknown")).alias("reason"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def check_adult_only_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the adult-only stat tables that belong to child characters."""
-    children = (read_table(spark, data_dir, "roster").filter(F.col("is_child"))
-                .select("char_id").distinct())
+    roster = read_table(spark, data_dir, "roster")
     frames = []
     for name in ("character_stats", "starting_stats"):
         rows = read_table(spark, data_dir, name).select("char_id")
-        frames.append(rows.join(children, "char_id", "left_semi")
+        frames.append(must_not_match(rows, roster, ["char_id"], F.col("is_child"))
                       .groupBy("char_id").agg(F.count(F.lit(1)).alias("n_rows"))
                       .select(F.lit(name).alias("table_name"), "char_id", "n_rows"))
     return _union(frames)
