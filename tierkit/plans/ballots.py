@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierkit.operators.ballots import (BALLOT_COLUMNS, ENTRY, ROUND_CLOSES, ballot_reasons,
-                                       counted_ballots, known_entries, normalise_channel)
+                                       counted_ballots, normalise_channel)
 from tierkit.functions.time import hour_start
 from tierkit.operators.ordering import global_rank, top_k_per_group
 from tierkit.session import work_dir

@@ -17,7 +17,7 @@ from tierkit.operators.checks import (class_kinds, duplicate_keys, exactly_one_v
                                       must_match, must_not_match, null_counts, orphan_counts,
                                       overlong_counts)
 from tierkit.operators.joins import bounded_broadcast
-from tierkit.sources.specs import POLL_DATASET, ROSTER_DATASET, SPECS, TableSpec
+from tierkit.sources.specs import POLL_DATASET, ROSTER_DATASET, SPECS
 from tierkit.sources.tables import read_table
 
 CHECKED = ROSTER_DATASET + POLL_DATASET
@@ -27,10 +27,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _spec_columns(spec: TableSpec) -> list[str]:
-    return spec.column_names
-
-
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows missing a value, per table and required column."""
     return _union([null_counts(read_table(spark, data_dir, s.name), s.name,
@@ -49,7 +45,7 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values held by more than one row, per keyed table."""
-    return _union([duplicate_keys(read_table(spark, data_dir, s.name).select(*_spec_columns(s)),
+    return _union([duplicate_keys(read_table(spark, data_dir, s.name).select(*s.column_names),
                                   s.name, s.key) for s in CHECKED])
 
 
