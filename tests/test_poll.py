@@ -58,3 +58,12 @@ def test_vote_quantiles_within_rank_error(spark):
             target = math.ceil(q * n)
             ok = [i + 1 for i, v in enumerate(values) if v == est]
             assert ok and min(abs(p - target) for p in ok) <= 0.01 * n
+
+
+def test_totals_when_every_vote_is_missing(spark, tmp_path):
+    # Made-up standings whose votes are all null: shares are null, not an error.
+    spark.createDataFrame([(1, "a", "G", None), (2, "b", "H", None)],
+                          "ranking int, char_id string, game string, votes int") \
+        .write.parquet(str(tmp_path / "poll_votes.parquet"))
+    got = sorted(tuple(r) for r in poll.poll_vote_totals_by_game(spark, str(tmp_path)).collect())
+    assert got == [("G", 1, 0, 1, None, None), ("H", 1, 0, 1, None, None)]

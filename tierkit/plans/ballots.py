@@ -134,7 +134,7 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     per = (_counted(spark, data_dir, "game", "channel")
            .groupBy("game", normalise_channel(F.col("channel")).alias("channel"))
            .agg(F.count(F.lit(1)).alias("n_ballots")))
-    return per.withColumn("share", (F.col("n_ballots") / F.sum("n_ballots").over(
+    return per.withColumn("share", F.try_divide(F.col("n_ballots"), F.sum("n_ballots").over(
         Window.partitionBy("game"))).cast("double"))
 
 

@@ -147,7 +147,7 @@ def poll_vote_totals_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
     grand = F.sum("total_votes").over(Window.partitionBy())
     return per_game.select("game", "n_entries", "total_votes", "n_null_votes",
                            F.col("leader.c").alias("top_char_id"),
-                           (F.col("total_votes") / grand).cast("double").alias("share"))
+                           F.try_divide(F.col("total_votes"), grand).cast("double").alias("share"))
 
 
 def game_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def class_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return (pairs.join(a, "class_a").join(b, "class_b")
             .select("class_a", "class_b", F.col("n_both").cast("bigint"),
                     F.col("n_a").cast("bigint"), F.col("n_b").cast("bigint"),
-                    (F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both")))
+                    F.try_divide(F.col("n_both"), F.col("n_a") + F.col("n_b") - F.col("n_both"))
                     .cast("double").alias("jaccard")))
 
 
