@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, data_dir, duck, spark_rows
+from tierkit.operators.ballots import counted_ballots
 from tierkit.plans import ballots
 
 CASES = [
@@ -55,3 +56,16 @@ def test_sessions_split_on_gaps_over_thirty_minutes(spark):
                        (1, t0 + dt.timedelta(minutes=61), t0 + dt.timedelta(minutes=61), 1, 1),
                        (1, t0 + dt.timedelta(minutes=200), t0 + dt.timedelta(minutes=200), 1, 1),
                        (2, t0, t0, 1, 1)], bucket
+
+
+def test_quarantine_splits_every_row_once(spark, scratch):
+    d = data_dir("odd")
+    raw = spark.read.parquet(f"{d}/poll_ballots.parquet")
+    votes = spark.read.parquet(f"{d}/poll_votes.parquet")
+    countable_path, quarantine_path = ballots.split_ballots(raw, votes, scratch)
+    countable = spark.read.parquet(countable_path)
+    quarantine = spark.read.parquet(quarantine_path)
+    assert countable.count() + quarantine.count() == raw.count()
+    assert countable.select("ballot_id").distinct().count() == countable.count()
+    counted = counted_ballots(raw, votes)
+    assert spark_rows(countable) == spark_rows(counted.select(*countable.columns))
