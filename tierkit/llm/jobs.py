@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierkit.llm.fertility import apply_quality_rules
+from tierkit.llm.jaccard import similar_classes
 from tierkit.llm.learning import key_remainder
 from tierkit.llm.packing import pack
 from tierkit.llm.sharding import shard_manifest
@@ -51,6 +52,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                            "base_failed", "kept", "chars_per_token", "fallback_share", "token_entropy")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of documents whose five-word shingles overlap by 80 percent."""
+    return similar_classes(read_table(spark, data_dir, "documents"))
+
+
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents in length buckets of least padding and batches of a fixed token budget."""
     checkpoint_root(spark)
