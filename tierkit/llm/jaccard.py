@@ -36,6 +36,10 @@ PERCENT = 80
 # Shingles ranked as frequent, most frequent first: 8 MB at most. Their order
 # decides only how much is compared, never what links.
 FREQUENT = 1_000_000
+# A list is led by the set that holds its shingle earliest: with the fewest
+# shingles of its own, it lies nearest to the middle of a class. Ties fall in one
+# of so many random orders, so a set missed by one leader can link to another.
+LEADERS = 8
 _BLOCK = 3_000_000
 
 
@@ -110,7 +114,7 @@ def frequent_shingles(texts: DataFrame, limit: int = FREQUENT) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """(id, n_shingles, name, prefix) of each text; repeated sets of a task leave their prefix empty."""
+    """(id, copy, n_shingles, name, prefix) of each text; repeated sets of a task leave their prefix empty."""
     order = np.argsort(frequent)
     known, rank = frequent[order], len(frequent) - order
 
@@ -130,10 +134,11 @@ def _prefixes(texts: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame
                 sizes.append(len(s))
                 names.append(name)
                 prefixes.append(prefix)
-            yield pd.DataFrame({"id": b["id"], "n_shingles": sizes, "name": names, "prefix": prefixes})
+            yield pd.DataFrame({"id": b["id"], "copy": b["copy"], "n_shingles": sizes, "name": names, "prefix": prefixes})
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInPandas(cut, f"id {kind}, n_shingles long, name long, prefix array<long>")
+    return texts.withColumn("copy", F.crc32("text")).mapInPandas(
+        cut, f"id {kind}, copy long, n_shingles long, name long, prefix array<long>")
 
 
 def _fits(n1, at1, n2, at2, percent: int):
@@ -142,7 +147,7 @@ def _fits(n1, at1, n2, at2, percent: int):
 
 
 def _with_leader(percent: int):
-    """Rows sorted by (shingle, name): each later set of a list beside the list's first."""
+    """Rows grouped by shingle: each later set of a list beside the list's first."""
     fields = ["shingle", "name", "n", "at"]
 
     def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,29 +171,31 @@ def _with_leader(percent: int):
     return lead
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` whose sets reach the threshold, checked on whole sets."""
-    left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("_a"))
-    right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    return (pairs.join(right, "b").join(left, "a")
-            .filter(100 * common >= percent * (F.size("_a") + F.size("_b") - common))
-            .select("a", "b"))
+def _linked(pairs: DataFrame, texts: DataFrame, prepared: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` whose whole sets reach the threshold.
 
-
-def _sets_of(texts: DataFrame, prepared: DataFrame, names: DataFrame) -> DataFrame:
-    """(name, shingles) of the named sets, read again from one text each."""
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            sets = list(shingle_sets(list(b["text"])))
-            yield pd.DataFrame({"name": [_set_name(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
-
-    # A repeated id may bring other texts along; their sets have other names.
-    ids = (prepared.join(names, "name").groupBy("name").agg(F.min("id").alias("_id"))
-           .select("_id").distinct())
-    return (texts.join(ids, F.col("id").eqNullSafe(F.col("_id"))).select("text")
-            .mapInPandas(whole, "name long, shingles array<long>")
-            .dropDuplicates(["name"]))
+    The pairs meet one text of each set, which takes less room on the way than
+    its shingles. Rows arrive grouped by ``a``, whose set is built once.
+    """
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name, held = None, np.empty(0, np.uint64)
+        for rows in batches:
+            links = []
+            for a, text, other in zip(rows["a"], rows["text_a"], shingle_sets(list(rows["text_b"]))):
+                if a != name:
+                    name, held = a, next(shingle_sets([text]))
+                common = len(np.intersect1d(held, other, assume_unique=True))
+                links.append(100 * common >= percent * (len(held) + len(other) - common))
+            yield rows.loc[links, ["a", "b"]]
+
+    chosen = (prepared.join(_names(pairs), "name").groupBy("name")
+              .agg(F.min(F.struct("id", "copy")).alias("_one")).select("name", "_one.*"))
+    found = (texts.withColumn("_copy", F.crc32("text"))
+             .join(chosen, F.col("_copy").eqNullSafe(F.col("copy")) & texts["id"].eqNullSafe(chosen["id"]))
+             .select("name", "text"))
+    return (pairs.join(found.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(found.select(F.col("name").alias("a"), F.col("text").alias("text_a")), "a")
+            .mapInPandas(compared, "a long, b long"))
 
 
 def _names(pairs: DataFrame) -> DataFrame:
@@ -232,17 +239,18 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     prepared = _prefixes(texts, frequent_shingles(texts), percent).checkpoint()
     lists = (prepared.filter(F.size("prefix") > 0)
              .select("name", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
-             .repartition("shingle").sortWithinPartitions("shingle", "name")
+             .repartition("shingle")
+             .sortWithinPartitions("shingle", "at", F.xxhash64("name", F.pmod("shingle", F.lit(LEADERS))), "name")
              .mapInPandas(_with_leader(percent), "shingle long, a long, n_a long, at_a long, "
                                                  "b long, n_b long, at_b long, fits boolean")
              .checkpoint())
     prepared = prepared.drop("prefix")
     pairs = lists.filter("fits").select("a", "b").distinct().checkpoint()
-    links = _linked(pairs, _sets_of(texts, prepared, _names(pairs)), percent).checkpoint()
+    links = _linked(pairs, texts, prepared, percent).checkpoint()
     classes = _classes(links)
     rest = _remaining_pairs(lists, classes, pairs, percent).checkpoint()
     if not rest.isEmpty():
-        more = _linked(rest, _sets_of(texts, prepared, _names(rest)), percent).checkpoint()
+        more = _linked(rest, texts, prepared, percent).checkpoint()
         if not more.isEmpty():
             classes = _classes(links.union(more))
     return _labelled(prepared, classes).select(F.col("id").alias(key), "n_shingles", "component_id")

@@ -11,6 +11,7 @@ from tierkit.llm.fertility import apply_quality_rules
 from tierkit.llm.jaccard import similar_classes
 from tierkit.llm.learning import key_remainder
 from tierkit.llm.packing import pack
+from tierkit.llm.phrases import edit_response
 from tierkit.llm.sharding import shard_manifest
 from tierkit.llm.toxicity import fit_toxicity
 from tierkit.session import checkpoint_root
@@ -52,6 +53,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                            "base_failed", "kept", "chars_per_token", "fallback_share", "token_entropy")
 
 
+def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrase fingerprints of every document and of a half-edited version of it."""
+    return edit_response(read_table(spark, data_dir, "documents"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of documents whose five-word shingles overlap by 80 percent."""
     return similar_classes(read_table(spark, data_dir, "documents"))

@@ -64,11 +64,12 @@ def split_words(texts: Sequence[bytes]) -> Words:
         edges = np.concatenate(([0], edges))
     starts, ends = edges[::2], edges[1::2]
     firsts = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
-    return Words(data, starts, ends, _hash_spans(data, starts, ends),
+    return Words(data, starts, ends, hash_spans(data, starts, ends),
                  np.searchsorted(starts, firsts))
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte runs ``data[starts[i]:ends[i]]``."""
     padded = data + bytes(8)
     eights = np.ndarray((len(padded) - 7,), "<u8", padded, strides=(1,))
     lengths = ends - starts
