@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierkit.llm.fertility import apply_quality_rules
 from tierkit.llm.jaccard import similar_classes
 from tierkit.llm.learning import key_remainder
+from tierkit.llm.markov import score_texts
 from tierkit.llm.packing import pack
 from tierkit.llm.phrases import edit_response
 from tierkit.llm.sharding import shard_manifest
@@ -58,6 +59,17 @@ def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return edit_response(read_table(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the documents outside a held-out fifth of keys.
+
+    Documents without a key count as held out.
+    """
+    scored = score_texts(read_table(spark, data_dir, "documents"),
+                         "coalesce(crc32(cast(cast(doc_id AS string) AS binary)) % 5 <> 1, false)")
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of documents whose five-word shingles overlap by 80 percent."""
     return similar_classes(read_table(spark, data_dir, "documents"))
