@@ -210,10 +210,12 @@ def _remaining_pairs(lists: DataFrame, classes: DataFrame, answered: DataFrame,
                .withColumn("class", F.coalesce("component", "name")).drop("component"))
     mixed = entries.groupBy("shingle").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).filter("lo < hi")
     entries = entries.join(mixed.select("shingle"), "shingle").checkpoint()
-    groups = entries.select("shingle", "class").distinct()
-    across = (groups.select("shingle", F.col("class").alias("class_a"))
-              .join(groups.select("shingle", F.col("class").alias("class_b")), "shingle")
-              .filter("class_a < class_b"))
+    # Classes meet only where their roomiest entry and smallest set would allow a link.
+    groups = entries.groupBy("shingle", "class").agg(F.max(F.col("n") - F.col("at")).alias("room"), F.min("n").alias("n"))
+    left, right = (groups.toDF("shingle", f"class_{s}", f"room_{s}", f"n_{s}") for s in ("a", "b"))
+    across = left.join(right, (left["shingle"] == right["shingle"]) & (F.col("class_a") < F.col("class_b"))
+                       & (F.least("room_a", "room_b") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b")))
+                       ).select(left["shingle"], "class_a", "class_b")
 
     def side(s: str) -> DataFrame:
         return entries.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "name", "n", "at")])

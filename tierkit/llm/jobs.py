@@ -15,6 +15,7 @@ from tierkit.llm.packing import pack
 from tierkit.llm.phrases import edit_response
 from tierkit.llm.sharding import shard_manifest
 from tierkit.llm.toxicity import fit_toxicity
+from tierkit.llm.wrappers import extract_articles
 from tierkit.session import checkpoint_root
 from tierkit.sources.tables import read_table, read_tables
 
@@ -70,6 +71,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          "base_score", "score")
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_articles(read_table(spark, data_dir, "pages"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of documents whose five-word shingles overlap by 80 percent."""
     return similar_classes(read_table(spark, data_dir, "documents"))

@@ -27,11 +27,12 @@ STATES = 8
 SYMBOLS = 32_768
 COMMON_WORDS = 200_000
 # First rounds on a bounded sample find the states, full rounds fit them.
+# About so many texts, taken by a hash.
 SAMPLE_TEXTS = 4_000
 SAMPLE_ROUNDS = 8
 FULL_ROUNDS = 2
 _END = np.uint64(0xE0D0E0D0E0D0E0D1)
-_BLOCK_BYTES = 6_000_000
+_BLOCK_BYTES = 4_000_000
 
 
 def token_hashes(texts: list[bytes | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -183,7 +184,10 @@ def fit_language_model(texts: DataFrame, counts: DataFrame, states: int = STATES
     model.chain = Chain(np.full(states, 1 / states, np.float32), (moves / moves.sum(1, keepdims=True)).astype(np.float32),
                         (emits / emits.sum(axis=0)).astype(np.float32))
     if sums[1]:
-        sample = texts.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).repartition(8).checkpoint()
+        # Every text has one end token, so its count is the number of texts.
+        n_texts = max(int(n[hashes == _END].sum()), 1)
+        share = F.lit(min(1.0, SAMPLE_TEXTS / n_texts) * 1_000_000)
+        sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).checkpoint()
         for _ in range(SAMPLE_ROUNDS):
             model.chain = _round(sample, model)
         for _ in range(FULL_ROUNDS):
