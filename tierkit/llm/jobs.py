@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from tierkit.llm.fertility import apply_quality_rules
 from tierkit.llm.jaccard import similar_classes
 from tierkit.llm.learning import key_remainder
+from tierkit.llm.licences import scan_licences
 from tierkit.llm.markov import score_texts
+from tierkit.llm.mixing import fit_domains, mixing_rates
 from tierkit.llm.packing import pack
 from tierkit.llm.phrases import edit_response
 from tierkit.llm.sharding import shard_manifest
 from tierkit.llm.toxicity import fit_toxicity
 from tierkit.llm.wrappers import extract_articles
-from tierkit.session import checkpoint_root
 from tierkit.sources.tables import read_table, read_tables
 
 SHARDS = 40
 PACKING_BUCKETS = 16
 BATCH_TOKENS = 65_536
+# Token weights of the labelled domains, text of poor (0) and good (1) quality.
+DOMAIN_WEIGHTS = {0: 0.05, 1: 0.95}
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +79,18 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_articles(read_table(spark, data_dir, "pages"))
 
 
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate at which each document enters a mixture of fixed domain weights."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    weights = fit_domains(docs, labels, "quality", len(DOMAIN_WEIGHTS))
+    return mixing_rates(docs, weights, DOMAIN_WEIGHTS)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices found in the paragraphs of every document."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of documents whose five-word shingles overlap by 80 percent."""
     return similar_classes(read_table(spark, data_dir, "documents"))
@@ -83,5 +98,4 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents in length buckets of least padding and batches of a fixed token budget."""
-    checkpoint_root(spark)
     return pack(read_table(spark, data_dir, "documents"), PACKING_BUCKETS, BATCH_TOKENS)

@@ -57,3 +57,17 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
         if np.abs(move).max() < 1e-8:
             break
     return w
+
+
+def fit_softmax(x: np.ndarray, y: np.ndarray, classes: int, ridge: float = 1e-3, steps: int = 300) -> np.ndarray:
+    """Weights (features x classes) of a multinomial logistic regression, by accelerated gradient descent."""
+    w = np.zeros((x.shape[1], classes))
+    ahead, momentum = w, 1.0
+    target = np.eye(classes)[y]
+    rate = 1 / (0.5 * np.linalg.norm(x, axis=1).max(initial=1.0) ** 2 + ridge)
+    for _ in range(steps):
+        fresh = ahead - rate * (x.T @ (softmax(x @ ahead) - target) / len(x) + ridge * ahead)
+        following = (1 + np.sqrt(1 + 4 * momentum ** 2)) / 2
+        ahead = fresh + (momentum - 1) / following * (fresh - w)
+        w, momentum = fresh, following
+    return w
