@@ -57,11 +57,28 @@ def test_hourly_stream_drops_ballots_over_an_hour_late(spark, scratch):
     src, table, cp = f"{scratch}/in", f"{scratch}/table", f"{scratch}/cp"
     _write(spark, [_ballot(1, 7, "a", 0), _ballot(2, 7, "a", 10, delay_minutes=61),
                    _ballot(3, 7, "b", 70), _ballot(3, 7, "b", 70)], src)
-    # Later arrivals move the watermark past every hour; ballot 5 names no
-    # entry and counts nowhere, but still moves the watermark.
     _write(spark, [_ballot(4, 7, "a", 300), _ballot(5, 7, "zz", 600)], src)
     got = spark_rows(streams.hourly_counts_stream(spark, src, _votes(spark), f"{table}", cp,
                                                   files_per_batch=1))
     hour = T0.replace(tzinfo=None)
     assert got == [("G", hour, 1), ("G", hour + dt.timedelta(hours=1), 1),
                    ("G", hour + dt.timedelta(hours=5), 1)]
+
+
+def test_hourly_stream_counts_the_last_hours_of_a_log(spark, scratch):
+    src, table, cp = f"{scratch}/in", f"{scratch}/table", f"{scratch}/cp"
+    _write(spark, [_ballot(1, 7, "a", 0), _ballot(2, 8, "a", 5), _ballot(3, 7, "b", 70), _ballot(4, 9, "b", 75)], src)
+    got = spark_rows(streams.hourly_counts_stream(spark, src, _votes(spark), table, cp))
+    hour = T0.replace(tzinfo=None)
+    assert got == [("G", hour, 2), ("G", hour + dt.timedelta(hours=1), 2)]
+
+
+def test_hourly_stream_survives_a_fast_client_clock_and_a_restart(spark, scratch):
+    src, table, cp = f"{scratch}/in", f"{scratch}/table", f"{scratch}/cp"
+    ahead = (1, 7, "a", "G", T0 + dt.timedelta(days=5), T0, "web")
+    _write(spark, [ahead, _ballot(2, 7, "a", 10)], src)
+    streams.hourly_counts_stream(spark, src, _votes(spark), table, cp)
+    _write(spark, [_ballot(2, 7, "a", 10), _ballot(3, 7, "a", 20), _ballot(4, 7, "b", 130)], src)
+    got = spark_rows(streams.hourly_counts_stream(spark, src, _votes(spark), table, cp))
+    hour = T0.replace(tzinfo=None)
+    assert got == [("G", hour, 2), ("G", hour + dt.timedelta(hours=2), 1), ("G", hour + dt.timedelta(days=5), 1)]

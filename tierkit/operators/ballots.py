@@ -42,15 +42,17 @@ def counted_ballots(ballots: DataFrame, votes: DataFrame, columns: list[str] | N
     ``columns`` are the ballot columns the caller needs (all by default);
     ballot_id is always kept. The time filter reaches the Parquet scan; the
     entry check is a semi join against the entries, broadcast when proven
-    small; only then are repeated deliveries removed. Copies of a ballot are
+    small; only then are repeated deliveries removed. They are dealt out by
+    ballot_id, so when the entry check has to shuffle, adaptive execution may
+    split the ballots of a favourite entry. Copies of a ballot are
     identical, so a hash ``distinct`` over the kept columns leaves exactly
     one row per ballot_id (``duplicate_ballot_report`` shows whether the
     log keeps that promise).
     """
     keep = list(dict.fromkeys(["ballot_id", *(columns or BALLOT_COLUMNS)]))
     valid = ballots.filter(in_round(F.col("cast_at"), opens, closes))
-    valid = valid.join(bounded_broadcast(known_entries(votes)), ENTRY, "left_semi")
-    return valid.select(*keep).distinct()
+    valid = valid.join(bounded_broadcast(votes.select(*ENTRY)), ENTRY, "left_semi")
+    return valid.select(*keep).repartition("ballot_id").distinct()
 
 
 def normalise_channel(channel: Column) -> Column:

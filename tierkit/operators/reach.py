@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierkit.operators.joins import bounded_broadcast
+from tierkit.session import checkpoint_root
 
 # Cut the lineage of an iterative graph job every this many rounds.
 _CHECKPOINT_EVERY = 4
@@ -41,6 +42,7 @@ def node_closure(edges: DataFrame, source: str = "base_class",
     one edge and keeps pairs not seen before, so ``hops`` is the fewest edges.
     Cycles end because a pair is only ever added once.
     """
+    checkpoint_root(edges.sparkSession)
     step = (edges.select(F.col(source).alias("src"), F.col(target).alias("dst"))
             .distinct())
     step = bounded_broadcast(step)
@@ -119,6 +121,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
     grows with the logarithm of the component size, not with its diameter.
     An isolated node keeps its own name.
     """
+    checkpoint_root(links.sparkSession)
     edges = (links.select(F.col(left).alias("u"), F.col(right).alias("v"))
              .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
              .distinct()).checkpoint()

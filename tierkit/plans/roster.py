@@ -11,20 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierkit.functions.ranks import rank_letter, rank_level
-from tierkit.operators.joins import has_at_most
 from tierkit.operators.ordering import top_k_per_group
 from tierkit.sources.specs import STATS
 from tierkit.sources.tables import read_table
 
-# Weapon types in their customary order, used to order the pivot's columns.
+# The catalogue's weapon types in their customary order, one column of the matrix each.
 WEAPON_ORDER = ("Sword", "Lance", "Axe", "Bow", "Tome", "Staff", "Dagger", "Stone", "Claw")
 
 # Days in each month, January to December, February counting the 29th.
 MONTH_DAYS = (31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 
-# Most weapon types the pivot turns into columns.
-MAX_WEAPON_TYPES = 1000
-
 
 def roster_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct characters per combination of story routes and child flag."""
@@ -50,15 +46,10 @@ def birthday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weapon_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per class, one column per catalogue weapon type, holding the best valid rank."""
-    types_df = read_table(spark, data_dir, "weapon_types").select("weapon_type").distinct()
-    if not has_at_most(types_df, MAX_WEAPON_TYPES):
-        raise ValueError(f"more than {MAX_WEAPON_TYPES} weapon types; too many to pivot into columns")
-    found = {r[0] for r in types_df.collect()}
-    types = [t for t in WEAPON_ORDER if t in found] + sorted(found - set(WEAPON_ORDER))
     weapons = read_table(spark, data_dir, "class_weapons")
     pivoted = (weapons.withColumn("level", rank_level(F.col("max_rank")))
-               .groupBy("class_name").pivot("weapon_type", types).agg(F.max("level")))
-    return pivoted.select("class_name", *[rank_letter(F.col(f"`{t}`")).alias(t.lower()) for t in types])
+               .groupBy("class_name").pivot("weapon_type", list(WEAPON_ORDER)).agg(F.max("level")))
+    return pivoted.select("class_name", *[rank_letter(F.col(f"`{t}`")).alias(t.lower()) for t in WEAPON_ORDER])
 
 
 def class_growth_leaders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -86,34 +86,29 @@ def tally_stream(spark: SparkSession, source_dir: str, votes: DataFrame, table_d
 def hourly_counts_stream(spark: SparkSession, source_dir: str, votes: DataFrame, table_dir: str,
                          checkpoint_dir: str, lateness_seconds: int = 3600,
                          files_per_batch: int | None = None) -> DataFrame:
-    """Append (game, hour_start, n_ballots) per casting hour once the hour is final.
+    """(game, hour_start, n_ballots) per casting hour over all ballots that have arrived.
 
     Counted ballots that arrive more than ``lateness_seconds`` after casting
-    never count. The event time is the casting time, floored at arrival
-    minus the allowed lateness, so the watermark follows arrivals and a
-    window is emitted, and its state dropped, once no kept ballot can still
-    reach it. The last hours are emitted once arrivals run an hour past
-    them.
+    never count. The watermark follows the server's arrival clock and only
+    bounds how long ballot ids are remembered, so neither a client clock that
+    runs ahead nor the end of the log can cost an hour its ballots. Each batch
+    stores its counts under its own id; a replayed batch replaces them.
     """
-    lateness = f"{lateness_seconds} seconds"
-    arrival_floor = F.timestamp_seconds(F.unix_seconds("received_at") - lateness_seconds)
     on_time = F.unix_micros("received_at") - F.unix_micros("cast_at") <= lateness_seconds * 1_000_000
-    # Every arrival, countable or not, must reach the watermark so that it
-    # keeps moving. A filter naming the event-time column is not pushed below
-    # the watermark, so the countable test is phrased through it.
-    countable = F.when(F.col("event_time").isNotNull(), in_round(F.col("cast_at")) & on_time) \
-        .otherwise(F.lit(False))
     counted = (ballot_stream(spark, source_dir, files_per_batch)
-               .withColumn("event_time", F.greatest(F.col("cast_at"), arrival_floor))
-               .withWatermark("event_time", lateness)
-               .filter(countable)
+               .withWatermark("received_at", f"{lateness_seconds} seconds")
+               .filter(in_round(F.col("cast_at")) & on_time)
                .join(known_entries(votes), ENTRY, "left_semi")
                .dropDuplicatesWithinWatermark(["ballot_id"]))
-    hourly = (counted.groupBy("game", F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_ballots"))
-              .select("game", F.col("w.start").alias("hour_start"), "n_ballots"))
-    query = (hourly.writeStream.format("parquet").outputMode("append")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("game", F.date_trunc("hour", "cast_at").alias("hour_start"))
+         .agg(F.count(F.lit(1)).alias("n_ballots"))
+         .write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}"))
+
+    query = (counted.writeStream.foreachBatch(publish)
              .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start(table_dir))
+             .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(table_dir)
+    return (spark.read.parquet(table_dir).groupBy("game", "hour_start")
+            .agg(F.sum("n_ballots").alias("n_ballots")))
