@@ -175,7 +175,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, prepared: DataFrame, percent: in
     """The (a, b) of ``pairs`` whose whole sets reach the threshold.
 
     The pairs meet one text of each set, which takes less room on the way than
-    its shingles. Rows arrive grouped by ``a``, whose set is built once.
+    its shingles. Those texts are picked from the corpus once, for both sides of
+    the pairs. Rows arrive grouped by ``a``, whose set is built once.
     """
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, held = None, np.empty(0, np.uint64)
@@ -192,7 +193,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, prepared: DataFrame, percent: in
               .agg(F.min(F.struct("id", "copy")).alias("_one")).select("name", "_one.*"))
     found = (texts.withColumn("_copy", F.crc32("text"))
              .join(chosen, F.col("_copy").eqNullSafe(F.col("copy")) & texts["id"].eqNullSafe(chosen["id"]))
-             .select("name", "text"))
+             .select("name", "text").checkpoint())
     return (pairs.join(found.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
             .join(found.select(F.col("name").alias("a"), F.col("text").alias("text_a")), "a")
             .mapInPandas(compared, "a long, b long"))
