@@ -21,6 +21,9 @@ CASES = [
     ("duplicate_ballot_report", ballots.DUPLICATE_BALLOT_REPORT_SQL),
     ("late_ballot_report", ballots.LATE_BALLOT_REPORT_SQL),
     ("ballot_quarantine", ballots.BALLOT_QUARANTINE_SQL),
+    ("voter_entry_loyalty", ballots.VOTER_ENTRY_LOYALTY_SQL),
+    ("daily_poll_leaders", ballots.DAILY_POLL_LEADERS_SQL),
+    ("ballot_name_repair", ballots.BALLOT_NAME_REPAIR_SQL),
 ]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from conftest import assert_same, data_dir
@@ -18,6 +20,7 @@ CASES = [
     ("class_line_components", reach.CLASS_LINE_COMPONENTS_SQL),
     ("class_pair_overlap", reach.CLASS_PAIR_OVERLAP_SQL),
     ("gender_eligible_reach", reach.GENDER_ELIGIBLE_REACH_SQL),
+    ("class_weapon_coverage_by_gender", reach.CLASS_WEAPON_COVERAGE_BY_GENDER_SQL),
 ]
 
 
@@ -51,3 +54,16 @@ def test_components_of_a_path_and_an_island(spark):
     links = spark.createDataFrame([("e", "d"), ("d", "c"), ("b", "a")], "a string, b string")
     got = sorted(tuple(r) for r in connected_components(nodes, links).collect())
     assert got == [("a", "a"), ("b", "a"), ("c", "c"), ("d", "c"), ("e", "c"), ("z", "z")]
+
+
+def test_team_odds_are_exact(spark):
+    d = data_dir("sf0.001")
+    users = {(r.route, r.weapon_type): r.n_characters for r in reach.weapon_coverage_by_route(spark, d).collect()}
+    got = reach.route_team_weapon_odds(spark, d).collect()
+    assert len(got) == 16 * len(users)
+    for r in got:
+        n, m, k = r.n_characters, users[r.route, r.weapon_type], r.team_size
+        teams, able = math.comb(n, k), math.comb(n, k) - math.comb(n - m, k)
+        fits = teams < 10 ** 38
+        assert r.n_users == m and r.n_teams == (teams if fits else None) and r.n_able_teams == (able if fits else None)
+        assert (r.chance is None) if k > n else math.isclose(r.chance, able / teams, rel_tol=1e-9)

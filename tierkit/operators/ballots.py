@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierkit.operators.joins import bounded_broadcast
+from tierkit.session import checkpoint_root
 
 UTC = dt.timezone.utc
 # The current round opened and closed at these instants (UTC).
@@ -61,15 +62,23 @@ def normalise_channel(channel: Column) -> Column:
     return F.coalesce(F.lower(trimmed), F.lit("unknown"))
 
 
+def spelling(name: Column) -> Column:
+    """A name without white space at its ends, in lower case."""
+    return F.lower(F.regexp_replace(name, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
 def ballot_reasons(ballots: DataFrame, votes: DataFrame, opens: dt.datetime = ROUND_OPENS,
                    closes: dt.datetime = ROUND_CLOSES) -> DataFrame:
     """Every input row with ``reason``: null when it counts, else the first failing rule.
 
     Rules in order: 'repeat' (another copy of the ballot_id is kept),
     'unknown_entry', 'no_cast_time', 'outside_window'. Copies of a ballot_id
-    are numbered within their (small) group, so exactly one copy is kept.
+    are numbered within their (small) group, so exactly one copy is kept. The
+    distinct entries are stored first: with no aggregate left beside the join,
+    adaptive execution can split a favourite entry there.
     """
-    marked = bounded_broadcast(known_entries(votes).withColumn("_known", F.lit(True)))
+    checkpoint_root(votes.sparkSession)
+    marked = bounded_broadcast(known_entries(votes).withColumn("_known", F.lit(True)).checkpoint())
     copy_no = F.row_number().over(
         Window.partitionBy("ballot_id").orderBy(*[F.col(c).asc_nulls_first() for c in BALLOT_COLUMNS]))
     cast_at = F.col("cast_at")

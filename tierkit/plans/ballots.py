@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierkit.operators.ballots import (BALLOT_COLUMNS, ENTRY, ROUND_CLOSES, ballot_reasons,
-                                       counted_ballots, normalise_channel)
+                                       counted_ballots, known_entries, normalise_channel, spelling)
 from tierkit.functions.time import hour_start
 from tierkit.operators.ordering import global_rank, top_k_per_group
 from tierkit.session import work_dir
@@ -169,6 +169,61 @@ def top_voters(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return top.select(position.cast("int").alias("position"), "voter_id", "n_ballots", "n_entries")
 
 
+def voter_entry_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voter's most-chosen entry and its share of the voter's counted ballots."""
+    per = (_counted(spark, data_dir, "voter_id", *ENTRY).filter(F.col("voter_id").isNotNull())
+           .groupBy("voter_id", *ENTRY).agg(F.count(F.lit(1)).alias("n")))
+    top = F.min(F.struct((-F.col("n")).alias("less"), *ENTRY))
+    return (per.groupBy("voter_id").agg(F.sum("n").alias("n_ballots"), F.count(F.lit(1)).alias("n_entries"),
+                                        top.alias("top"))
+            .select("voter_id", "n_ballots", "n_entries", F.col("top.char_id").alias("top_char_id"),
+                    F.col("top.game").alias("top_game"), (-F.col("top.less")).alias("n_top"),
+                    (-F.col("top.less") / F.col("n_ballots")).alias("share")))
+
+
+def daily_poll_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading entry of each game on each day of the round, its margin, and changes of the lead.
+
+    Ballots are counted per entry and day; an entry's running total holds
+    until the day of its next ballot, so an entry never has more rows than
+    the round has days.
+    """
+    last = F.lit((ROUND_CLOSES - dt.timedelta(seconds=1)).date())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("cast_at") / 86400).cast("int"))
+    entry_days = Window.partitionBy("game", "char_id").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(entry_days), 1), last)
+    totals = (_counted(spark, data_dir, *ENTRY, "cast_at")
+              .groupBy("game", "char_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+              .select("game", "char_id", F.sum("n").over(entry_days).alias("n"), "day", until.alias("until"))
+              .select("game", "char_id", "n", F.explode(F.sequence("day", "until")).alias("day")))
+    first_two = top_k_per_group(totals, ["game", "day"], [F.col("n").desc(), F.col("char_id")], 2, out="place")
+    leads = F.col("place") == 1
+    leaders = first_two.groupBy("game", "day").agg(
+        F.max(F.when(leads, F.col("char_id"))).alias("char_id"), F.max("n").alias("n_ballots"),
+        (F.max("n") - F.coalesce(F.max(F.when(~leads, F.col("n"))), F.lit(0))).alias("margin"))
+    before = F.lag("char_id").over(Window.partitionBy("game").orderBy("day"))
+    return leaders.withColumn("lead_changed", F.coalesce(before != F.col("char_id"), F.lit(False)))
+
+
+def ballot_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown entry names of ballots, with the entry that differs only in case or outer spaces.
+
+    Names are counted before they are looked up. A name like several entries,
+    or like none, stays unresolved.
+    """
+    entries = known_entries(read_table(spark, data_dir, "poll_votes"))
+    lost = (read_table(spark, data_dir, "poll_ballots").select("ballot_id", *ENTRY).distinct()
+            .groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("n_ballots"))
+            .join(entries, ENTRY, "left_anti"))
+    alike = [spelling(F.col(c)).alias(f"_{c}") for c in ENTRY]
+    meant = entries.groupBy(*alike).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*ENTRY)).alias("entry"))
+    one = F.col("n") == 1
+    return (lost.select("*", *alike).join(meant, [f"_{c}" for c in ENTRY], "left")
+            .select(*ENTRY, "n_ballots", F.coalesce("n", F.lit(0)).alias("n_matches"),
+                    F.when(one, F.col("entry.char_id")).alias("entry_char_id"),
+                    F.when(one, F.col("entry.game")).alias("entry_game")))
+
+
 def duplicate_ballot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballot ids delivered more than once, with the number of distinct versions."""
     ballots = read_table(spark, data_dir, "poll_ballots")
@@ -330,3 +385,40 @@ q AS (SELECT ballot_id, voter_id, char_id, game, cast_at, received_at, channel,
       FROM r)
 SELECT * FROM q WHERE reason IS NOT NULL
 """
+
+VOTER_ENTRY_LOYALTY_SQL = f"""
+WITH {COUNTED_CTE},
+e AS (SELECT voter_id, char_id, game, count(*) AS n FROM counted WHERE voter_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER v AS total, count(*) OVER v AS entries,
+             row_number() OVER (PARTITION BY voter_id ORDER BY n DESC, char_id, game) AS place
+      FROM e WINDOW v AS (PARTITION BY voter_id))
+SELECT voter_id, total AS n_ballots, entries AS n_entries, char_id AS top_char_id, game AS top_game,
+       n AS n_top, n / total AS share
+FROM r WHERE place = 1
+"""
+
+DAILY_POLL_LEADERS_SQL = f"""
+WITH {COUNTED_CTE},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-03-02', DATE '2026-03-23', INTERVAL 1 DAY) t(d)),
+t AS (SELECT game, day, char_id, count(*) AS n
+      FROM counted JOIN days ON CAST(cast_at AT TIME ZONE 'UTC' AS DATE) <= day GROUP BY ALL),
+r AS (SELECT *, row_number() OVER w AS place, lead(n, 1, 0) OVER w AS second
+      FROM t WINDOW w AS (PARTITION BY game, day ORDER BY n DESC, char_id))
+SELECT game, day, char_id, n AS n_ballots, n - second AS margin,
+       coalesce(char_id <> lag(char_id) OVER (PARTITION BY game ORDER BY day), false) AS lead_changed
+FROM r WHERE place = 1
+"""
+
+BALLOT_NAME_REPAIR_SQL = r"""
+WITH v AS (SELECT DISTINCT char_id, game FROM poll_votes),
+l AS (SELECT char_id, game, count(DISTINCT ballot_id) AS n_ballots FROM poll_ballots b
+      WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.char_id = b.char_id AND v.game = b.game) GROUP BY ALL)
+SELECT l.char_id, l.game, any_value(l.n_ballots) AS n_ballots, count(v.char_id) AS n_matches,
+       CASE WHEN count(v.char_id) = 1 THEN min(v.char_id) END AS entry_char_id,
+       CASE WHEN count(v.char_id) = 1 THEN min(v.game) END AS entry_game
+FROM l LEFT JOIN v ON lower(regexp_replace(v.char_id, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+                    = lower(regexp_replace(l.char_id, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+                  AND lower(regexp_replace(v.game, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+                    = lower(regexp_replace(l.game, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
+GROUP BY l.char_id, l.game
+"""

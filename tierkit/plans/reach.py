@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierkit.functions.combinatorics import choose_exact
 from tierkit.functions.ranks import rank_letter, rank_level
 from tierkit.operators.joins import bounded_broadcast
 from tierkit.operators.ordering import global_positions
@@ -102,6 +103,26 @@ def weapon_coverage_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("route", "weapon_type").agg(F.count(F.lit(1)).alias("n_characters")))
 
 
+def route_team_weapon_odds(spark: SparkSession, data_dir: str, max_size: int = 16) -> DataFrame:
+    """Teams of each size on a story route, and those with a member able to use a weapon type.
+
+    Counts are exact, and null past 38 digits. The chance comes from the
+    ratios of successive picks, so it needs no large number.
+    """
+    on_route = (character_routes(read_table(spark, data_dir, "roster"))
+                .groupBy("route").agg(F.count("char_id").alias("n_characters")))
+    n, m, k = F.col("n_characters"), F.col("n_users"), F.col("team_size")
+    rows = (weapon_coverage_by_route(spark, data_dir).withColumnRenamed("n_characters", "n_users")
+            .join(on_route, "route")
+            .withColumn("team_size", F.explode(F.sequence(F.lit(1), F.lit(max_size)))))
+    none_able = F.aggregate(F.sequence(F.lit(0), k - 1), F.lit(0.0), lambda acc, i: acc + F.log1p(-m / (n - i)))
+    teams = choose_exact(n, k)
+    return rows.select("route", "weapon_type", "team_size", "n_characters", "n_users", teams.alias("n_teams"),
+                       (teams - choose_exact(n - m, k)).cast("decimal(38,0)").alias("n_able_teams"),
+                       F.when(k > n, F.lit(None)).when(k > n - m, F.lit(1.0))
+                       .otherwise(-F.expm1(none_able)).alias("chance"))
+
+
 def class_reach_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class reached by any number of promotions, with the fewest needed."""
     return transitive_reach(members(read_table(spark, data_dir, "reclasses")),
@@ -177,6 +198,16 @@ def gender_eligible_reach(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("char_id", "class_name", "gender"))
 
 
+def class_weapon_coverage_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters able to use each weapon type through classes open to their gender."""
+    weapons = read_table(spark, data_dir, "class_weapons").select("class_name", "weapon_type").distinct()
+    return (gender_eligible_reach(spark, data_dir).join(bounded_broadcast(weapons), "class_name")
+            .select("char_id", "gender", "weapon_type").distinct()
+            .groupBy("weapon_type").agg(F.count(F.lit(1)).alias("n_characters"),
+                                        F.count_if(F.col("gender") == "male").alias("n_male"),
+                                        F.count_if(F.col("gender") == "female").alias("n_female")))
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns, over the
 # tables registered as views under their own names. Tests compare the jobs
 # with these on small inputs.
@@ -305,3 +336,11 @@ SELECT r.char_id, r.class_name, g.gender
 FROM reach r JOIN g ON g.char_id = r.char_id JOIN e ON e.class_name = r.class_name
 WHERE g.gender IS NOT NULL AND CASE WHEN g.gender = 'male' THEN e.m ELSE e.f END
 """
+
+CLASS_WEAPON_COVERAGE_BY_GENDER_SQL = f"""
+SELECT w.weapon_type, count(DISTINCT u.char_id) AS n_characters,
+       count(DISTINCT u.char_id) FILTER (WHERE u.gender = 'male') AS n_male,
+       count(DISTINCT u.char_id) FILTER (WHERE u.gender = 'female') AS n_female
+FROM ({GENDER_ELIGIBLE_REACH_SQL}) u JOIN class_weapons w ON w.class_name = u.class_name
+GROUP BY w.weapon_type
+"""
