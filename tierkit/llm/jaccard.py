@@ -40,6 +40,9 @@ FREQUENT = 1_000_000
 # shingles of its own, it lies nearest to the middle of a class. Ties fall in one
 # of so many random orders, so a set missed by one leader can link to another.
 LEADERS = 8
+# Bits of the map that keeps texts without a partner where they are: 8 MB. Two
+# texts on one bit only move a text in vain.
+MARKS = 1 << 26
 _BLOCK = 3_000_000
 
 
@@ -171,12 +174,28 @@ def _with_leader(percent: int):
     return lead
 
 
+def _likely_in(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``texts`` less most rows whose (id, copy) is not in ``chosen``; every row that is in it stays."""
+    place = F.pmod(F.xxhash64("id", "copy"), F.lit(MARKS))
+    words = (chosen.select(place.alias("at")).groupBy(F.expr("at div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 AS int)))").alias("bits")).toPandas())
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+
+    @F.pandas_udf("boolean")
+    def marked(at: pd.Series) -> pd.Series:
+        at = at.to_numpy(np.int64)
+        return pd.Series((marks[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return texts.filter(marked(place))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, prepared: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose whole sets reach the threshold.
 
     The pairs meet one text of each set, which takes less room on the way than
     its shingles. Those texts are picked from the corpus once, for both sides of
-    the pairs. Rows arrive grouped by ``a``, whose set is built once.
+    the pairs; the rest of the corpus mostly stays in place. Rows arrive grouped by ``a``, whose set is built once.
     """
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, held = None, np.empty(0, np.uint64)
@@ -190,9 +209,10 @@ def _linked(pairs: DataFrame, texts: DataFrame, prepared: DataFrame, percent: in
             yield rows.loc[links, ["a", "b"]]
 
     chosen = (prepared.join(_names(pairs), "name").groupBy("name")
-              .agg(F.min(F.struct("id", "copy")).alias("_one")).select("name", "_one.*"))
-    found = (texts.withColumn("_copy", F.crc32("text"))
-             .join(chosen, F.col("_copy").eqNullSafe(F.col("copy")) & texts["id"].eqNullSafe(chosen["id"]))
+              .agg(F.min(F.struct("id", "copy")).alias("_one"))
+              .select("name", F.col("_one.id").alias("_id"), F.col("_one.copy").alias("_copy")).checkpoint())
+    found = (_likely_in(texts.withColumn("copy", F.crc32("text")), chosen.toDF("name", "id", "copy"))
+             .join(chosen, F.col("copy").eqNullSafe(F.col("_copy")) & F.col("id").eqNullSafe(F.col("_id")))
              .select("name", "text").checkpoint())
     return (pairs.join(found.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
             .join(found.select(F.col("name").alias("a"), F.col("text").alias("text_a")), "a")
