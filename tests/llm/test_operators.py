@@ -225,6 +225,27 @@ def test_quality_measures_equal_their_definitions(spark):
     assert got == want
 
 
+def test_copied_texts_set_no_band_and_small_groups_have_one(spark):
+    from tierkit.llm.fertility import apply_quality_rules
+    rng = random.Random(6)
+    common = "the house of water and people with some other small number that they would never find again".split()
+
+    def text(share, n=80):
+        return " ".join(rng.choice(common) if rng.random() < share else rng.choice(WORDS) for _ in range(n))
+
+    clean = [text(i / 150) for i in range(150)]
+    copied = text(0).split()
+    near = [" ".join(copied[:i % 80] + [f"new{i}"] + copied[i % 80 + 1:]) for i in range(300)]
+    # Made up: text as a wrong encoding would leave it.
+    broken = " ".join("".join(chr(rng.randrange(0x1400, 0x1600)) for _ in range(4)) for _ in range(60))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    for copies in [" ".join(copied)] * 300, near:
+        rows = [(i, t, "xx") for i, t in enumerate(clean)] + [(1000, t, "xx") for t in copies]
+        rows += [(2000, text(0.5, 20_000), "xx"), (2001, text(0.5), "yy"), (3000, broken, "xx"), (3001, broken, "yy")]
+        got = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), path).collect()
+        assert {r.doc_id for r in got if not r.kept} == {3000, 3001}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")

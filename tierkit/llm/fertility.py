@@ -3,7 +3,8 @@
 Clean prose of a language takes a steady number of characters per token, few
 tokens that are mere pieces of a character, and a steady spread of tokens.
 Noise, wrong encodings and loops leave these bands, which are measured over
-the whole corpus for each language and text length.
+the whole corpus for each language and text length. Copies and near copies
+count once there, so a text that was copied often sets no band.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierkit.llm.words import Words, chunks, split_words, windows
+from tierkit.llm.words import Words, chunks, hash_spans, split_words, windows
 from tierkit.session import checkpoint_root
 
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -32,8 +33,9 @@ MAX_REPEAT_PERCENT = 50
 BAND_WIDTH = 6.0
 # Least half-width of a band, so that an even group does not reject its edges.
 MIN_HALF_WIDTH = {"chars_per_token": 0.35, "fallback_share": 0.05, "token_entropy": 0.05}
-# Smaller groups say too little about their language to reject anything.
+# Smaller groups say too little; the band of a wider group holds for their texts.
 MIN_GROUP = 30
+KIN_WORDS = 5
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(SYMBOLS)] = True
@@ -94,6 +96,17 @@ def _repeated_words(words: Words) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(covered)))[words.bounds])
 
 
+def _kin(words: Words) -> np.ndarray:
+    """A number per text that copies share, and most near copies: the least hash of its five-word windows."""
+    hashes, at = windows(words.hashes, words.bounds, KIN_WORDS)
+    least = np.full(len(words.bounds) - 1, np.iinfo(np.uint64).max, np.uint64)
+    np.minimum.at(least, words.text_of_word()[at], hashes)
+    sizes = np.diff(words.bounds)
+    short = np.flatnonzero((sizes > 0) & (sizes < KIN_WORDS))
+    least[short] = hash_spans(words.data, words.starts[words.bounds[short]], words.ends[words.bounds[short + 1] - 1])
+    return least.view(np.int64)
+
+
 def _repeated_lines(text: bytes) -> int:
     lines = [x for x in text.split(b"\n") if x.split()]
     return len(lines) - len(set(lines))
@@ -109,7 +122,7 @@ def _entropy(tokens: np.ndarray) -> float:
 
 
 def measure_texts(texts: list[bytes | None], vocabulary: WordTokens) -> pd.DataFrame:
-    """One row of ``SCHEMA`` per text; null counts as empty."""
+    """One row of ``SCHEMA`` and ``kin`` per text; null counts as empty."""
     parts = []
     for _, chunk in chunks(texts):
         words = split_words(chunk)
@@ -128,16 +141,17 @@ def measure_texts(texts: list[bytes | None], vocabulary: WordTokens) -> pd.DataF
             "n_dup_lines": [_repeated_lines(t) for t in chunk], "n_repeat_words": _repeated_words(words),
             "n_tokens": n_tokens, "chars_per_token": word_chars / some,
             "fallback_share": np.diff(fallback[begins]) / some,
-            "token_entropy": [_entropy(tokens[a:b]) for a, b in zip(begins, begins[1:])]}))
+            "token_entropy": [_entropy(tokens[a:b]) for a, b in zip(begins, begins[1:])],
+            "kin": _kin(words)}))
     return pd.concat(parts, ignore_index=True)
 
 
 def measures(spark: SparkSession, text: Column, vocabulary: str) -> Column:
-    """A struct of ``SCHEMA`` for a text column; ``vocabulary`` is a rank file on the driver, sent to all tasks."""
+    """A struct of ``SCHEMA`` and ``kin`` for a text column; ``vocabulary`` is a rank file on the driver, sent to all tasks."""
     spark.sparkContext.addFile(vocabulary)
     name = vocabulary.rsplit("/", 1)[-1]
 
-    @F.pandas_udf(SCHEMA)
+    @F.pandas_udf(f"{SCHEMA}, kin long")
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokens = WordTokens(SparkFiles.get(name))
         for texts in batches:
@@ -151,16 +165,51 @@ def length_class(n_tokens: Column) -> Column:
 
 
 def fertility_bands(measured: DataFrame, lang: str = "lang") -> DataFrame:
-    """Median and half-width of each measure by language and length class, over all rows."""
-    groups = measured.withColumn("_length", length_class(F.col("n_tokens")))
-    quartiles = groups.groupBy(F.col(lang).alias("_lang"), F.col("_length").alias("_class")).agg(
-        F.count(F.lit(1)).alias("_rows"),
+    """(_lang, _class, _band): the band of each language and length class of ``measured``.
+
+    A band has the middle and reach of each measure, taken over one text of each
+    group of copies. Classes of under ``MIN_GROUP`` such texts have the band of
+    their language, or else of all texts, with ``n_tokens``, the usual length
+    there. The band is null if all texts together are too few.
+    """
+    kin = (measured.groupBy(F.col(lang).alias("_lang"), length_class(F.col("n_tokens")).alias("_class"), "kin")
+           .agg(F.min(F.struct(*MEASURES, "n_tokens")).alias("_one")).select("_lang", "_class", "_one.*"))
+    quartiles = kin.rollup("_lang", "_class").agg(
+        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("_texts"),
+        F.percentile_approx("n_tokens", 0.5, 1000).alias("_length"),
         *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES])
     # Half the distance between the quartiles is the typical deviation.
-    return quartiles.select("_lang", "_class", "_rows", *[
+    band = F.struct(F.when(F.col("_level") > 0, F.col("_length")).alias("n_tokens"), *[
         F.struct(F.col(m)[1].alias("middle"), F.greatest(
-            (F.col(m)[2] - F.col(m)[0]) / 2 * BAND_WIDTH, F.lit(MIN_HALF_WIDTH[m])).alias("reach")).alias(f"_{m}")
+            (F.col(m)[2] - F.col(m)[0]) / 2 * BAND_WIDTH, F.lit(MIN_HALF_WIDTH[m])).alias("reach")).alias(m)
         for m in MEASURES])
+    levels = quartiles.select("_lang", "_class", "_level", F.when(F.col("_texts") >= MIN_GROUP, band).alias("_band")).checkpoint()
+    classes = levels.filter("_level = 0")
+    languages = levels.filter("_level = 1").select(F.col("_lang").alias("_whole"), F.col("_band").alias("_wide"))
+    everything = levels.filter("_level = 3").select(F.col("_band").alias("_widest"))
+    return (classes.join(languages, F.col("_lang").eqNullSafe(F.col("_whole")), "left")
+            .join(F.broadcast(everything), F.lit(True), "left")
+            .select("_lang", "_class", F.coalesce("_band", "_wide", "_widest").alias("_band")))
+
+
+def _inside(band: Column) -> Column:
+    """Whether all measures of a text lie in its band; true without one.
+
+    The share of entropy falls with a text's length, at most as fast as the
+    logarithm of the length grows. Against a band of texts of other lengths, a
+    text is therefore outside only if it would be at either end of that range.
+    """
+    def log(n: Column) -> Column:
+        return F.log(F.greatest(n, F.lit(2)))
+
+    inside = F.lit(True)
+    for m in MEASURES:
+        low = high = F.col(m)
+        if m == "token_entropy":
+            scaled = F.col(m) * F.coalesce(log(F.col("n_tokens")) / log(band["n_tokens"]), F.lit(1.0))
+            low, high = F.least(low, scaled), F.greatest(high, scaled)
+        inside &= (high >= band[m]["middle"] - band[m]["reach"]) & (low <= band[m]["middle"] + band[m]["reach"])
+    return band.isNull() | inside
 
 
 def apply_quality_rules(docs: DataFrame, vocabulary: str, text: str = "text", lang: str = "lang",
@@ -170,8 +219,8 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str, text: str = "text", la
     A text fails the base rules with fewer than ``MIN_WORDS`` words or when
     repeated three-word windows cover over half of its words. It is also
     rejected when a token measure leaves the band of its language and length.
-    A null language is a group of its own; groups of under ``MIN_GROUP`` texts
-    reject nothing.
+    A null language is a group of its own. Small groups take the band of a wider
+    one; only a table of under ``MIN_GROUP`` different texts has none.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -181,11 +230,8 @@ def apply_quality_rules(docs: DataFrame, vocabulary: str, text: str = "text", la
     bands = fertility_bands(measured, "_of")
     judged = measured.join(bands, F.col("_of").eqNullSafe(F.col("_lang"))
                            & (length_class(F.col("n_tokens")) == F.col("_class")), "left")
-    inside = F.lit(True)
-    for m in MEASURES:
-        inside &= F.abs(F.col(m) - F.col(f"_{m}.middle")) <= F.col(f"_{m}.reach")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     return judged.select(*[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)],
                          *[f.split()[0] for f in SCHEMA.split(", ")], failed.alias("base_failed"),
-                         (~failed & (inside | (F.col("_rows") < MIN_GROUP))).alias("kept"))
+                         (~failed & _inside(F.col("_band"))).alias("kept"))
