@@ -207,6 +207,17 @@ def test_articles_come_without_their_surroundings(spark):
     assert got == [(1, "A & B One bold word. Two x", 26)] * 2 + [(2, "", 0), (3, "Just text", 9), (4, "", 0)]
 
 
+def articles(spark, *pages, host="h.example"):
+    rows = [(i, f"http://{host}/{i}", p) for i, p in enumerate(pages)]
+    got = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_pages_of_one_host_may_differ_in_layout(spark):
+    assert articles(spark, "<body><p>Top</p><article><p>New text</p></article></body>",
+                    "<body><div class=old><p>Old text</p></div></body>") == ["New text", "Old text"]
+
+
 def test_quality_measures_equal_their_definitions(spark):
     from tierkit.llm.fertility import apply_quality_rules
     rows = odd_rows() + [(700, "a b c a b c\nx #$\nx #$\n\n é|<"), (701, "w " * 60)]

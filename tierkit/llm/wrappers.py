@@ -133,17 +133,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             .groupBy("host").applyInPandas(merged, kind))
 
 
-def article_slots(wrapper: Iterable[str]) -> list[str]:
-    """The slots of a wrapper that hold the article.
+def article_slots(slots: Iterable[str]) -> list[str]:
+    """The slots of a page that hold the article.
 
-    Slots under boilerplate elements or names are out. If an article or main
-    element is left, only what it holds is in.
+    Slots under boilerplate elements or names are out. If the page has an article
+    or main element with text left, only what it holds is in.
     """
     def boilerplate(slot: str) -> bool:
         parts = [p.partition(".") for p in slot.split("/")]
         return any(t in _BOILERPLATE_TAGS or _BOILERPLATE_NAMES.search(names) for t, _, names in parts)
 
-    left = [s for s in wrapper if not boilerplate(s)]
+    left = [s for s in slots if not boilerplate(s)]
     for tag in _ARTICLE:
         inside = [s for s in left if any(p.partition(".")[0] == tag for p in s.split("/"))]
         if inside:
@@ -170,10 +170,11 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
         for b in batches:
             texts = []
             for page, slots in zip(b["html"], b["slots"]):
-                name = tuple(slots) if slots is not None else ()
-                if name not in known:
-                    known[name] = frozenset(article_slots(name))
-                blocks = [(t, links) for s, t, links in text_slots(page or "") if s in known[name]]
+                blocks = [b for b in text_slots(page or "") if b[0] in slots]
+                layout = tuple(dict.fromkeys(s for s, _, _ in blocks))
+                if layout not in known:
+                    known[layout] = frozenset(article_slots(layout))
+                blocks = [(t, links) for s, t, links in blocks if s in known[layout]]
                 prose = [t for t, links in blocks if 2 * links <= len(t)] or [t for t, _ in blocks]
                 texts.append(" ".join(prose))
             yield pd.DataFrame({"id": b["id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]})
