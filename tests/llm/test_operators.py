@@ -218,6 +218,14 @@ def test_pages_of_one_host_may_differ_in_layout(spark):
                     "<body><div class=old><p>Old text</p></div></body>") == ["New text", "Old text"]
 
 
+def test_names_of_whole_page_elements_reject_nothing(spark):
+    text, more = "A long enough story. " * 5, "Somebody answers it at length. " * 9
+    assert articles(
+        spark, f"<body class='single-post has-sidebar'><article class='post has-comments'><p>{text}</p></article></body>",
+        f"<body><div class=with-sidebar><p>{text}</p><div class=comments><p>{more}</p></div></div></body>",
+        f"<body><p>{text}</p><div class=comments><p>{more}</p></div></body>") == [text.strip()] * 3
+
+
 def test_quality_measures_equal_their_definitions(spark):
     from tierkit.llm.fertility import apply_quality_rules
     rows = odd_rows() + [(700, "a b c a b c\nx #$\nx #$\n\n é|<"), (701, "w " * 60)]

@@ -10,8 +10,10 @@ over all pages, says which slots are the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -32,6 +34,9 @@ _BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|subscribe|sidebar|"
     r"menu|nav\w*|breadcrumbs?|comments?|repl(?:y|ies)|share|social|related|footer|header|popup|modal)(?:$|[\s_-])", re.I)
 _ARTICLE = ("article", "main")
+# Names of these elements describe the whole page, such as "has-sidebar".
+_FRAME = frozenset(("html", "body", *_ARTICLE))
+PROSE_CHARS = 80
 
 
 def text_slots(html: str) -> list[tuple[str, str, int]]:
@@ -75,7 +80,7 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
             continue
         if stack and stack[-1][0] == "p" or stack and stack[-1][0] == tag == "li":
             stack.pop()
-        names = " ".join(sorted(re.sub(r"\d+", "", a or b or c).lower() for a, b, c in _NAME.findall(m[3])))
+        names = " ".join(sorted(re.sub(r"[\d/]+", "", a or b or c).lower() for a, b, c in _NAME.findall(m[3])))
         stack.append((tag, f"{tag}.{names}" if names else tag))
     held.append(html[at:])
     close_block()
@@ -133,19 +138,40 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             .groupBy("host").applyInPandas(merged, kind))
 
 
-def article_slots(slots: Iterable[str]) -> list[str]:
-    """The slots of a page that hold the article.
+@lru_cache(100_000)
+def _around(slot: str) -> tuple[bool, tuple[str, ...], tuple[str, ...]]:
+    """Whether a boilerplate element holds a slot, the elements with boilerplate names that do, and its article elements."""
+    parts = slot.split("/")
+    tags, names = zip(*[(t, n) for t, _, n in (p.partition(".") for p in parts)])
+    named = tuple("/".join(parts[:i + 1]) for i, (t, n) in enumerate(zip(tags, names))
+                  if t not in _FRAME and _BOILERPLATE_NAMES.search(n))
+    return any(t in _BOILERPLATE_TAGS for t in tags), named, tuple(t for t in _ARTICLE if t in tags)
 
-    Slots under boilerplate elements or names are out. If the page has an article
-    or main element with text left, only what it holds is in.
-    """
-    def boilerplate(slot: str) -> bool:
-        parts = [p.partition(".") for p in slot.split("/")]
-        return any(t in _BOILERPLATE_TAGS or _BOILERPLATE_NAMES.search(names) for t, _, names in parts)
 
-    left = [s for s in slots if not boilerplate(s)]
+def article_blocks(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
+    """The blocks of a page that hold the article.
+
+    Blocks under boilerplate elements or names are out. A name does not count on
+    an element with most of the page's text, unless prose came before it, as it
+    does before long comments. If the page has an article or main element with
+    text left, only what it holds is in.
+    """
+    total = sum(len(t) for _, t, _ in blocks)
+    held = Counter()
+    for slot, text, _ in blocks:
+        for element in _around(slot)[1]:
+            held[element] += len(text)
+    out: dict[str, bool] = {}
+    left, prose = [], False
+    for slot, text, links in blocks:
+        boilerplate, named, _ = _around(slot)
+        for element in named:
+            out.setdefault(element, prose or 2 * held[element] <= total)
+        if not boilerplate and not any(out[element] for element in named):
+            left.append((slot, text, links))
+            prose |= len(text) >= PROSE_CHARS and 2 * links <= len(text)
     for tag in _ARTICLE:
-        inside = [s for s in left if any(p.partition(".")[0] == tag for p in s.split("/"))]
+        inside = [b for b in left if tag in _around(b[0])[2]]
         if inside:
             return inside
     return left
@@ -166,15 +192,10 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
         F.col("host").alias("_host"), F.array_distinct("wrapper.slot").alias("slots")).checkpoint()
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[tuple, frozenset] = {}
         for b in batches:
             texts = []
             for page, slots in zip(b["html"], b["slots"]):
-                blocks = [b for b in text_slots(page or "") if b[0] in slots]
-                layout = tuple(dict.fromkeys(s for s, _, _ in blocks))
-                if layout not in known:
-                    known[layout] = frozenset(article_slots(layout))
-                blocks = [(t, links) for s, t, links in blocks if s in known[layout]]
+                blocks = [(t, links) for _, t, links in article_blocks([b for b in text_slots(page or "") if b[0] in slots])]
                 prose = [t for t, links in blocks if 2 * links <= len(t)] or [t for t, _ in blocks]
                 texts.append(" ".join(prose))
             yield pd.DataFrame({"id": b["id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]})
