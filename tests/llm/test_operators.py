@@ -226,6 +226,15 @@ def test_names_of_whole_page_elements_reject_nothing(spark):
         f"<body><p>{text}</p><div class=comments><p>{more}</p></div></body>") == [text.strip()] * 3
 
 
+def test_texts_that_repeat_on_all_pages_of_a_host_are_left_out(spark):
+    rng = random.Random(9)
+    texts = [prose(rng, 30) for _ in range(8)]
+    page = "<body><div class=x1>Open daily until nine</div><div class=x2><h2>Part</h2><p>{}</p></div></body>"
+    assert articles(spark, *[page.format(t) for t in texts]) == texts
+    # Copies of one page do not show what its template is.
+    assert articles(spark, *[page.format(texts[0])] * 8) == [f"Open daily until nine Part {texts[0]}"] * 8
+
+
 def test_quality_measures_equal_their_definitions(spark):
     from tierkit.llm.fertility import apply_quality_rules
     rows = odd_rows() + [(700, "a b c a b c\nx #$\nx #$\n\n é|<"), (701, "w " * 60)]

@@ -3,8 +3,9 @@
 A page is read as a stream of text slots, each named by the elements around
 it. The streams of a host are aligned one after another into a union-free
 expression: slots met several times in a row become repeated groups, and slots
-that some pages lack become optional. The wrapper, with what its slots hold
-over all pages, says which slots are the article.
+that some pages lack become optional. The wrapper also tells for each slot
+whether its text varies over the pages. Text that stays the same beside
+different articles is part of the template and left out.
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from itertools import groupby
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,6 +41,10 @@ _ARTICLE = ("article", "main")
 # Names of these elements describe the whole page, such as "has-sidebar".
 _FRAME = frozenset(("html", "body", *_ARTICLE))
 PROSE_CHARS = 80
+# Different articles beside which a text must stay the same to be template: on every page, or on some.
+TEMPLATE_PAGES, OPTIONAL_PAGES = 3, 6
+# Wrappers aligned in one task, and those a task holds before it passes them on.
+ALIGNED, HELD = 64, 5_000
 
 
 def text_slots(html: str) -> list[tuple[str, str, int]]:
@@ -87,55 +95,112 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
     return out
 
 
-def align(wrapper: list[tuple[str, bool, bool]], stream: Iterable[tuple[str, bool, bool]]) -> list[tuple[str, bool, bool]]:
-    """The wrapper (slot, optional, repeated) that covers both; what only one side has becomes optional."""
-    stream = list(stream)
-    out: list[tuple[str, bool, bool]] = []
-    for kind, a, b, c, d in SequenceMatcher(None, [w[0] for w in wrapper], [s[0] for s in stream], False).get_opcodes():
+class Item(NamedTuple):
+    """A slot of a wrapper.
+
+    ``text`` is the hash of what the slot holds on every page that has it, 0 if
+    that varies; ``articles`` are hashes of up to ``OPTIONAL_PAGES`` different
+    longest blocks of those pages.
+    """
+
+    slot: str
+    optional: bool
+    repeated: bool
+    text: int
+    articles: tuple[int, ...]
+
+    def with_(self, other: Item) -> Item:
+        return Item(self.slot, self.optional or other.optional, self.repeated or other.repeated,
+                    self.text if self.text == other.text else 0,
+                    self.articles if self.articles == other.articles
+                    else tuple(sorted({*self.articles, *other.articles})[:OPTIONAL_PAGES]))
+
+    def is_template(self) -> bool:
+        return self.text != 0 and len(self.articles) >= (OPTIONAL_PAGES if self.optional else TEMPLATE_PAGES)
+
+
+def align(wrapper: list[Item], stream: list[Item]) -> list[Item]:
+    """The wrapper that covers both; what only one side has becomes optional."""
+    names, others = [w.slot for w in wrapper], [s.slot for s in stream]
+    if names == others:
+        return [w.with_(s) for w, s in zip(wrapper, stream)]
+    out: list[Item] = []
+    for kind, a, b, c, d in SequenceMatcher(None, names, others, False).get_opcodes():
         if kind == "equal":
-            out += [(w[0], w[1] or s[1], w[2] or s[2]) for w, s in zip(wrapper[a:b], stream[c:d])]
+            out += [w.with_(s) for w, s in zip(wrapper[a:b], stream[c:d])]
         else:
-            out += [(slot, True, again) for slot, _, again in wrapper[a:b] + stream[c:d]]
+            out += [i._replace(optional=True) for i in wrapper[a:b] + stream[c:d]]
     return out
 
 
-def fold(slots: Iterable[str]) -> list[tuple[str, bool, bool]]:
-    """A page's slots with runs of one slot folded into a repeated group."""
-    out: list[tuple[str, bool, bool]] = []
-    for s in slots:
-        if out and out[-1][0] == s:
-            out[-1] = (s, False, True)
-        else:
-            out.append((s, False, False))
-    return out
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _runs(blocks: list[tuple[str, str, int]]) -> Iterator[tuple[str, list[tuple[str, str, int]], int]]:
+    """(slot, blocks, hash of their text) of each run of one slot."""
+    for slot, run in groupby(blocks, lambda b: b[0]):
+        run = list(run)
+        yield slot, run, _hash("\n".join(t for _, t, _ in run))
+
+
+def fold(blocks: list[tuple[str, str, int]]) -> list[Item]:
+    """A page's blocks as a wrapper, with runs of one slot folded into a repeated group."""
+    longest = _hash(max((t for _, t, _ in blocks), key=len, default=""))
+    return [Item(slot, False, len(run) > 1, text, (longest,)) for slot, run, text in _runs(blocks)]
 
 
-_ITEM = "array<struct<slot: string, optional: boolean, repeated: boolean>>"
+_ITEM = "array<struct<slot: string, optional: boolean, repeated: boolean, text: long, articles: array<long>>>"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper) from pages (host, html).
 
-    Equal streams are counted once before any are aligned. The distinct ones of
-    a host are aligned in groups first and the groups' wrappers then, so a host
-    with very many pages does not meet in one task.
+    Pages of equal slots are joined where they are read. The wrappers of a host
+    are then aligned in rounds of small groups, so a host with very many pages
+    does not meet in one task.
     """
+    def rows(known: dict[tuple, list[Item]]) -> pd.DataFrame:
+        return pd.DataFrame([(h, w) for (h, _), w in known.items()], columns=["host", "wrapper"])
+
     def streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[tuple, list[Item]] = {}
         for b in batches:
-            seen = {(h, tuple(fold(s for s, _, _ in text_slots(t or "")))) for h, t in zip(b["host"], b["html"])}
-            yield pd.DataFrame([(h, [tuple(i) for i in w]) for h, w in seen], columns=["host", "wrapper"])
-
-    def merged(rows: pd.DataFrame) -> pd.DataFrame:
-        whole: list[tuple[str, bool, bool]] | None = None
-        for w in sorted(([(i["slot"], bool(i["optional"]), bool(i["repeated"])) for i in w] for w in rows["wrapper"]),
-                        key=lambda w: (-len(w), w)):
+            for host, html in zip(b["host"], b["html"]):
+                page = fold(text_slots(html or ""))
+                name = host, tuple(i.slot for i in page)
+                known[name] = align(known[name], page) if name in known else page
+                if len(known) >= HELD:
+                    yield rows(known)
+                    known = {}
+        yield rows(known)
+
+    def merged(group: pd.DataFrame) -> pd.DataFrame:
+        whole: list[Item] | None = None
+        for w in sorted(([_item(i) for i in w] for w in group["wrapper"]), key=lambda w: (-len(w), w)):
             whole = w if whole is None else align(whole, w)
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [whole]})
+        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [whole]})
 
     kind = f"host string, wrapper {_ITEM}"
-    return (pages.mapInPandas(streams, kind).distinct()
-            .groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(32)).alias("part")).applyInPandas(merged, kind)
-            .groupBy("host").applyInPandas(merged, kind))
+    wrappers = pages.mapInPandas(streams, kind).checkpoint()
+    while (most := wrappers.groupBy("host").count().agg(F.max("count")).head()[0] or 0) > 1:
+        part = F.pmod(F.xxhash64("wrapper"), F.lit(-(-most // ALIGNED)))
+        wrappers = wrappers.groupBy("host", part.alias("part")).applyInPandas(merged, kind).checkpoint()
+    return wrappers
+
+
+def _item(i: dict) -> Item:
+    return Item(i["slot"], bool(i["optional"]), bool(i["repeated"]), int(i["text"]), tuple(int(a) for a in i["articles"]))
+
+
+def template_texts(wrappers: DataFrame) -> DataFrame:
+    """(_host, template): the (slot, text hash) pairs that belong to each host's template."""
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"_host": b["host"], "template": [
+                sorted({(i.slot, i.text) for i in map(_item, w) if i.is_template()}) for w in b["wrapper"]]})
+
+    return wrappers.mapInPandas(chosen, "_host string, template array<struct<slot: string, text: long>>")
 
 
 @lru_cache(100_000)
@@ -148,33 +213,37 @@ def _around(slot: str) -> tuple[bool, tuple[str, ...], tuple[str, ...]]:
     return any(t in _BOILERPLATE_TAGS for t in tags), named, tuple(t for t in _ARTICLE if t in tags)
 
 
-def article_blocks(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
+def article_blocks(blocks: list[tuple[str, str, int]], template: frozenset[tuple[str, int]]) -> list[tuple[str, str, int]]:
     """The blocks of a page that hold the article.
 
     Blocks under boilerplate elements or names are out. A name does not count on
     an element with most of the page's text, unless prose came before it, as it
     does before long comments. If the page has an article or main element with
-    text left, only what it holds is in.
+    text left, all that it holds is in. Otherwise the host's template texts are
+    out, unless the page has nothing else.
     """
+    fixed = [(slot, text) in template for slot, run, text in _runs(blocks) for _ in run]
     total = sum(len(t) for _, t, _ in blocks)
     held = Counter()
     for slot, text, _ in blocks:
         for element in _around(slot)[1]:
             held[element] += len(text)
     out: dict[str, bool] = {}
-    left, prose = [], False
-    for slot, text, links in blocks:
+    left, own, prose = [], [], False
+    for (slot, text, links), same in zip(blocks, fixed):
         boilerplate, named, _ = _around(slot)
         for element in named:
             out.setdefault(element, prose or 2 * held[element] <= total)
         if not boilerplate and not any(out[element] for element in named):
             left.append((slot, text, links))
-            prose |= len(text) >= PROSE_CHARS and 2 * links <= len(text)
+            if not same:
+                own.append((slot, text, links))
+                prose |= len(text) >= PROSE_CHARS and 2 * links <= len(text)
     for tag in _ARTICLE:
         inside = [b for b in left if tag in _around(b[0])[2]]
         if inside:
             return inside
-    return left
+    return own or left
 
 
 def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -188,18 +257,18 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
     checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     hosted = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host.alias("host"), F.col(html).alias("html"))
-    wrappers = infer_wrappers(hosted.select("host", "html")).select(
-        F.col("host").alias("_host"), F.array_distinct("wrapper.slot").alias("slots")).checkpoint()
+    templates = template_texts(infer_wrappers(hosted.select("host", "html"))).checkpoint()
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             texts = []
-            for page, slots in zip(b["html"], b["slots"]):
-                blocks = [(t, links) for _, t, links in article_blocks([b for b in text_slots(page or "") if b[0] in slots])]
+            for page, template in zip(b["html"], b["template"]):
+                pairs = frozenset((i["slot"], int(i["text"])) for i in template)
+                blocks = [(t, links) for _, t, links in article_blocks(text_slots(page or ""), pairs)]
                 prose = [t for t, links in blocks if 2 * links <= len(t)] or [t for t, _ in blocks]
                 texts.append(" ".join(prose))
             yield pd.DataFrame({"id": b["id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     kind = hosted.schema["id"].dataType.simpleString()
-    return (hosted.join(wrappers, F.col("host") == F.col("_host"), "left").select("id", "url", "html", "slots")
+    return (hosted.join(templates, F.col("host") == F.col("_host")).select("id", "url", "html", "template")
             .mapInPandas(extract, f"id {kind}, url string, text string, n_chars long").withColumnRenamed("id", key))
