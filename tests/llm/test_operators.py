@@ -235,6 +235,15 @@ def test_texts_that_repeat_on_all_pages_of_a_host_are_left_out(spark):
     assert articles(spark, *[page.format(texts[0])] * 8) == [f"Open daily until nine Part {texts[0]}"] * 8
 
 
+def test_links_inside_an_article_stay(spark):
+    refs = "<p>Prose</p><ul><li><a href=/1>First source</a></li></ul>"
+    menu = "<div class=x1><a href=/>Home</a> <a href=/{0}>Page {0}</a></div>"
+    assert articles(spark, f"<body>{menu.format(1)}<article>{refs}</article></body>",
+                    f"<body>{menu.format(2)}<div class=x2><p>Some <a href=/>link left open</p><p>More prose</p></div></body>",
+                    f"<body>{menu.format(3)}<div class=x2><p>A whole paragraph of prose</p><p><a href=/>Link</a></p></div></body>",
+                    ) == ["Prose First source", "Some link left open More prose", "A whole paragraph of prose Link"]
+
+
 def test_quality_measures_equal_their_definitions(spark):
     from tierkit.llm.fertility import apply_quality_rules
     rows = odd_rows() + [(700, "a b c a b c\nx #$\nx #$\n\n é|<"), (701, "w " * 60)]

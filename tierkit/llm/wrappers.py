@@ -52,12 +52,12 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
 
     A slot is the path of block elements with their class, id and role names,
     numbers left out. Inline elements do not end a block. Unclosed elements end
-    with the element around them.
+    with the element around them, links too.
     """
     out: list[tuple[str, str, int]] = []
     stack: list[tuple[str, str]] = []
     held: list[str] = []
-    links, in_link, at = 0, False, 0
+    links, link, at = 0, None, 0
     html = _HIDDEN.sub(" ", html)
 
     def close_block() -> None:
@@ -71,11 +71,11 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
     for m in _TAG.finditer(html):
         if m.start() > at:
             held.append(html[at:m.start()])
-            links += in_link * (m.start() - at)
+            links += (link is not None) * (m.start() - at)
         at = m.end()
         closing, tag = m[1], m[2].lower()
         if tag == "a":
-            in_link = not closing
+            link = None if closing else len(stack)
         if tag in _INLINE:
             continue
         close_block()
@@ -85,9 +85,13 @@ def text_slots(html: str) -> list[tuple[str, str, int]]:
             if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
+                if link is not None and len(stack) < link:
+                    link = None
             continue
         if stack and stack[-1][0] == "p" or stack and stack[-1][0] == tag == "li":
             stack.pop()
+            if link is not None and len(stack) < link:
+                link = None
         names = " ".join(sorted(re.sub(r"[\d/]+", "", a or b or c).lower() for a, b, c in _NAME.findall(m[3])))
         stack.append((tag, f"{tag}.{names}" if names else tag))
     held.append(html[at:])
@@ -100,7 +104,8 @@ class Item(NamedTuple):
 
     ``text`` is the hash of what the slot holds on every page that has it, 0 if
     that varies; ``articles`` are hashes of up to ``OPTIONAL_PAGES`` different
-    longest blocks of those pages.
+    longest blocks of those pages. ``chars`` and ``links`` count its characters
+    over all pages, and those in links.
     """
 
     slot: str
@@ -108,12 +113,15 @@ class Item(NamedTuple):
     repeated: bool
     text: int
     articles: tuple[int, ...]
+    chars: int
+    links: int
 
     def with_(self, other: Item) -> Item:
         return Item(self.slot, self.optional or other.optional, self.repeated or other.repeated,
                     self.text if self.text == other.text else 0,
                     self.articles if self.articles == other.articles
-                    else tuple(sorted({*self.articles, *other.articles})[:OPTIONAL_PAGES]))
+                    else tuple(sorted({*self.articles, *other.articles})[:OPTIONAL_PAGES]),
+                    self.chars + other.chars, self.links + other.links)
 
     def is_template(self) -> bool:
         return self.text != 0 and len(self.articles) >= (OPTIONAL_PAGES if self.optional else TEMPLATE_PAGES)
@@ -147,10 +155,12 @@ def _runs(blocks: list[tuple[str, str, int]]) -> Iterator[tuple[str, list[tuple[
 def fold(blocks: list[tuple[str, str, int]]) -> list[Item]:
     """A page's blocks as a wrapper, with runs of one slot folded into a repeated group."""
     longest = _hash(max((t for _, t, _ in blocks), key=len, default=""))
-    return [Item(slot, False, len(run) > 1, text, (longest,)) for slot, run, text in _runs(blocks)]
+    return [Item(slot, False, len(run) > 1, text, (longest,), sum(len(t) for _, t, _ in run), sum(n for _, _, n in run))
+            for slot, run, text in _runs(blocks)]
 
 
-_ITEM = "array<struct<slot: string, optional: boolean, repeated: boolean, text: long, articles: array<long>>>"
+_ITEM = ("array<struct<slot: string, optional: boolean, repeated: boolean, text: long, articles: array<long>, "
+         "chars: long, links: long>>")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -190,15 +200,23 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _item(i: dict) -> Item:
-    return Item(i["slot"], bool(i["optional"]), bool(i["repeated"]), int(i["text"]), tuple(int(a) for a in i["articles"]))
+    return Item(i["slot"], bool(i["optional"]), bool(i["repeated"]), int(i["text"]), tuple(int(a) for a in i["articles"]),
+                int(i["chars"]), int(i["links"]))
+
+
+def _template(wrapper: list[Item]) -> list[tuple[str, int]]:
+    chars, links = Counter(), Counter()
+    for i in wrapper:
+        chars[i.slot] += i.chars
+        links[i.slot] += i.links
+    return sorted({(i.slot, i.text) for i in wrapper if i.is_template()} | {(s, 0) for s in chars if 2 * links[s] > chars[s]})
 
 
 def template_texts(wrappers: DataFrame) -> DataFrame:
-    """(_host, template): the (slot, text hash) pairs that belong to each host's template."""
+    """(_host, template): the (slot, text hash) pairs of each host's template; hash 0 marks slots made mostly of links."""
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"_host": b["host"], "template": [
-                sorted({(i.slot, i.text) for i in map(_item, w) if i.is_template()}) for w in b["wrapper"]]})
+            yield pd.DataFrame({"_host": b["host"], "template": [_template([_item(i) for i in w]) for w in b["wrapper"]]})
 
     return wrappers.mapInPandas(chosen, "_host string, template array<struct<slot: string, text: long>>")
 
@@ -219,10 +237,10 @@ def article_blocks(blocks: list[tuple[str, str, int]], template: frozenset[tuple
     Blocks under boilerplate elements or names are out. A name does not count on
     an element with most of the page's text, unless prose came before it, as it
     does before long comments. If the page has an article or main element with
-    text left, all that it holds is in. Otherwise the host's template texts are
-    out, unless the page has nothing else.
+    text left, all that it holds is in. Otherwise the host's template texts and
+    menus are out, unless the page has nothing else.
     """
-    fixed = [(slot, text) in template for slot, run, text in _runs(blocks) for _ in run]
+    fixed = [(slot, text) in template or (slot, 0) in template for slot, run, text in _runs(blocks) for _ in run]
     total = sum(len(t) for _, t, _ in blocks)
     held = Counter()
     for slot, text, _ in blocks:
@@ -251,8 +269,8 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
 
     Blocks are trimmed, have single spaces inside and are joined by one. Pages
     without a readable host share one wrapper; a null or empty page has an
-    empty text. A block mostly made of links counts as a menu unless its page
-    has nothing else.
+    empty text. Outside article and main elements, slots that hold mostly links
+    over the whole host count as menus.
     """
     checkpoint_root(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
@@ -264,9 +282,7 @@ def extract_articles(pages: DataFrame, key: str = "page_id", url: str = "url", h
             texts = []
             for page, template in zip(b["html"], b["template"]):
                 pairs = frozenset((i["slot"], int(i["text"])) for i in template)
-                blocks = [(t, links) for _, t, links in article_blocks(text_slots(page or ""), pairs)]
-                prose = [t for t, links in blocks if 2 * links <= len(t)] or [t for t, _ in blocks]
-                texts.append(" ".join(prose))
+                texts.append(" ".join(t for _, t, _ in article_blocks(text_slots(page or ""), pairs)))
             yield pd.DataFrame({"id": b["id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
     kind = hosted.schema["id"].dataType.simpleString()
