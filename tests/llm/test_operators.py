@@ -9,6 +9,7 @@ import itertools
 import math
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -195,6 +196,29 @@ def test_notices_are_found_and_prose_is_not(spark):
     assert {k: v for k, v in got.items() if v} == {100 + k: [(1, f)] for k, f in enumerate(NOTICES)}
 
 
+def test_wrapped_notices_in_comments_are_found(spark):
+    notices = {
+        "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+               "that the following conditions are met:",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+               "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+               "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+               "copies of the Software",
+        "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+               "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+               "(at your option) any later version."}
+    rng = random.Random(4)
+    rows = [(i, prose(rng, 30) + "\n" + prose(rng, 8)) for i in range(60)]
+    want = {}
+    for width, mark in itertools.product((50, 72), ("", "# ", " * ", "// ")):
+        for family, notice in notices.items():
+            want[100 + len(want)] = [(1, family)]
+            lines = "\n".join(mark + x for x in textwrap.wrap(notice, width))
+            rows.append((99 + len(want), f"{prose(rng, 20)}\n\n{lines}\n\n{prose(rng, 20)}"))
+    got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in scan_licences(table(spark, rows)).collect()}
+    assert {k: v for k, v in got.items() if v} == want
+
+
 def test_articles_come_without_their_surroundings(spark):
     page = ('<html><head><title>T</title><script>var a="</p><p>no";</script></head><body><nav><a href="/">Home</a></nav>'
             '<div class="cookie notice">We use cookies</div><article><h1>A &amp; B</h1><p>One <b>bo</b>ld\n word.<p>Two&nbsp;x'
