@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierkit.llm import jobs
 from tierkit.llm.fertility import apply_quality_rules
-from tierkit.llm.jaccard import similar_classes
+from tierkit.llm.jaccard import text_classes
 from tierkit.llm.mixing import fit_domains, mix
 from tierkit.llm.packing import pack
 from tierkit.llm.toxicity import fit_toxicity
@@ -36,14 +36,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the smallest id of each class of near copies, once.
+    """One document of each class of near copies: the one of the smallest id, then of the smallest text hash.
 
     Documents without an id stay only when no document with one is like them.
     """
-    first = (similar_classes(docs).filter(F.col("component_id").eqNullSafe(F.col("doc_id")))
-             .select(F.col("doc_id").alias("_id")).distinct())
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    alone = F.when(F.col("class").isNull(), F.struct("doc_id", "copy"))
+    first = (text_classes(docs).groupBy("class", alone.alias("_alone"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "copy")).alias("_first"))
+             .select(F.col("_first.doc_id").alias("_id"), F.col("_first.copy").alias("_copy")))
+    copy = F.xxhash64(F.col("text").cast("binary"))
+    same = Window.partitionBy("doc_id", copy).orderBy(F.lit(0))
+    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (copy == F.col("_copy")), "left_semi")
             .withColumn("_nth", F.row_number().over(same)).filter("_nth = 1").drop("_nth"))
 
 

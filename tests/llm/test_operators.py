@@ -75,6 +75,15 @@ def test_similar_classes_equal_brute_force(spark):
     assert got == brute_classes(rows)
 
 
+def test_one_of_each_class_stays_where_ids_are_null_or_repeated(spark):
+    from corpus_pipeline import drop_copies
+    rng = random.Random(12)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(None, a), (None, a + " more"), (None, a), (None, b), (7, c), (7, c + " more"), (7, d), (3, d + " more"), (None, c)]
+    got = Counter((r.doc_id, r.text.removesuffix(" more")) for r in drop_copies(spark, table(spark, rows), "").collect())
+    assert got == Counter([(None, a), (None, b), (7, c), (3, d)])
+
+
 def test_words_are_runs_between_ascii_blanks():
     texts = [b"", b"a\x0bb\x0c c", "é x y".encode(), b" \n "]
     words = split_words(texts)

@@ -140,7 +140,7 @@ def _prefixes(texts: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame
             yield pd.DataFrame({"id": b["id"], "copy": b["copy"], "n_shingles": sizes, "name": names, "prefix": prefixes})
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.withColumn("copy", F.crc32("text")).mapInPandas(
+    return texts.withColumn("copy", F.xxhash64("text")).mapInPandas(
         cut, f"id {kind}, copy long, n_shingles long, name long, prefix array<long>")
 
 
@@ -211,7 +211,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, prepared: DataFrame, percent: in
     chosen = (prepared.join(_names(pairs), "name").groupBy("name")
               .agg(F.min(F.struct("id", "copy")).alias("_one"))
               .select("name", F.col("_one.id").alias("_id"), F.col("_one.copy").alias("_copy")).checkpoint())
-    found = (_likely_in(texts.withColumn("copy", F.crc32("text")), chosen.toDF("name", "id", "copy"))
+    found = (_likely_in(texts.withColumn("copy", F.xxhash64("text")), chosen.toDF("name", "id", "copy"))
              .join(chosen, F.col("copy").eqNullSafe(F.col("_copy")) & F.col("id").eqNullSafe(F.col("_id")))
              .select("name", "text").checkpoint())
     return (pairs.join(found.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
@@ -257,6 +257,15 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     nothing. Rows with a null key take part; a class of only such rows has a
     null id. Repeated rows stay repeated.
     """
+    return text_classes(docs, key, text, percent).select(key, "n_shingles", "component_id")
+
+
+def text_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """The rows of ``similar_classes`` with ``copy``, the hash of the text's bytes, and ``class``.
+
+    ``class`` tells classes apart whose smallest keys are equal or null. It is
+    null for texts without shingles.
+    """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text"))
     prepared = _prefixes(texts, frequent_shingles(texts), percent).checkpoint()
@@ -276,7 +285,7 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         more = _linked(rest, texts, prepared, percent).checkpoint()
         if not more.isEmpty():
             classes = _classes(links.union(more))
-    return _labelled(prepared, classes).select(F.col("id").alias(key), "n_shingles", "component_id")
+    return _labelled(prepared, classes).select(F.col("id").alias(key), "copy", "n_shingles", "class", "component_id")
 
 
 def _classes(links: DataFrame) -> DataFrame:
