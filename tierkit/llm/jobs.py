@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierkit.llm.bytepair import decode_ids, encode_texts
 from tierkit.llm.fertility import apply_quality_rules
 from tierkit.llm.jaccard import similar_classes
 from tierkit.llm.learning import key_remainder
@@ -99,3 +100,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents in length buckets of least padding and batches of a fixed token budget."""
     return pack(read_table(spark, data_dir, "documents"), PACKING_BUCKETS, BATCH_TOKENS)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text they decode to."""
+    vocabulary = vocabulary_path("byte_bpe_50k.json")
+    encoded = (read_table(spark, data_dir, "documents")
+               .select("doc_id", encode_texts(spark, F.col("text"), vocabulary).alias("ids"))
+               .select("doc_id", "ids", decode_ids(spark, F.col("ids"), vocabulary).alias("decoded")))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
