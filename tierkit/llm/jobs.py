@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierkit.llm.bytepair import decode_ids, encode_texts
+from tierkit.llm.collocations import mine_phrases
 from tierkit.llm.fertility import apply_quality_rules
 from tierkit.llm.jaccard import similar_classes
 from tierkit.llm.learning import key_remainder
@@ -111,3 +112,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language over all documents."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
