@@ -17,6 +17,7 @@ from tierkit.llm.markov import score_texts
 from tierkit.llm.mixing import fit_domains, mixing_rates
 from tierkit.llm.packing import pack
 from tierkit.llm.phrases import edit_response
+from tierkit.llm.search import search
 from tierkit.llm.sharding import shard_manifest
 from tierkit.llm.toxicity import fit_toxicity
 from tierkit.llm.wrappers import extract_articles
@@ -117,3 +118,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language over all documents."""
     return mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents most like each benchmark item by their shared terms."""
+    return search(*read_tables(spark, data_dir, "documents", "benchmark"))
