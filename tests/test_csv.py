@@ -6,10 +6,11 @@ import os
 import subprocess
 import sys
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import types as T
 
-from tierkit.sources.csv_io import read_csv_declared, write_csv
+from tierkit.sources.csv_io import read_csv_declared, read_csv_marked, read_csv_text, write_csv
 from tierkit.sources.specs import ROSTER, Column, TableSpec
 
 
@@ -31,6 +32,32 @@ def test_unparsable_cells_are_reported(spark, scratch):
     assert [tuple(r) for r in bad.collect()] == [("birthday_day", "first")]
 
 
+NOTES = TableSpec("notes", (Column("n", T.IntegerType()), Column("t", T.StringType()), Column("u", T.StringType())), ("n",))
+
+
+def test_files_with_different_headers_bind_by_name(spark, scratch):
+    # Made-up files of one folder: other column orders, an extra column, an empty file, blank lines.
+    for name, text in {"a": "n,t,u\n1,x,y\n", "b": "u,t,n\n\nr,z,3\n", "c": 'u,"more, or less",n,t\n"o\np",-,4,q\n', "d": "",
+                       "e": "n,t,u\n5,v,w\n"}.items():
+        with open(f"{scratch}/{name} %20.csv", "w") as f:
+            f.write(text)
+    want = [(1, "x", "y"), (3, "z", "r"), (4, "q", "o\np"), (5, "v", "w")]
+    rows, bad = read_csv_declared(spark, scratch, NOTES)
+    assert sorted(map(tuple, rows.collect())) == want and bad.isEmpty()
+    assert sorted(tuple(r)[:3] for r in read_csv_marked(spark, scratch, NOTES).collect()) == want
+    text = read_csv_text(spark, scratch)
+    assert sorted(map(tuple, text.select("n", "t", "u", "more, or less").collect())) == [
+        (str(n), t, u, "-" if n == 4 else None) for n, t, u in want]
+
+
+def test_a_file_without_a_declared_column_is_an_error(spark, scratch):
+    for name, text in {"a": "n,t,u\n1,x,y\n", "b": "u,t\nr,z\n"}.items():
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(text)
+    with pytest.raises(ValueError, match="lacks columns"):
+        read_csv_declared(spark, scratch, NOTES)
+
+
 def test_jobs_run_without_a_checkpoint_setting():
     code = ("import sys; from tierkit import build_session; from tierkit.plans import poll, reach; "
             "s = build_session('local[2]', 2); d = sys.argv[1]; "

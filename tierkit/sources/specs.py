@@ -54,6 +54,12 @@ class TableSpec:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, c.dtype, True) for c in self.columns])
 
+    @property
+    def has_free_text(self) -> bool:
+        """Whether a column holds descriptions, which may have line breaks."""
+        return any(isinstance(c.dtype, T.StringType) and (c.max_chars or DESCRIPTION_LIMIT) >= DESCRIPTION_LIMIT
+                   for c in self.columns)
+
     def column(self, name: str) -> Column:
         for c in self.columns:
             if c.name == name:
