@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck, spark_rows
+from tierkit.functions.probability import log_upper_tail
 from tierkit.operators.ballots import counted_ballots
 from tierkit.plans import ballots
 
@@ -24,6 +28,7 @@ CASES = [
     ("voter_entry_loyalty", ballots.VOTER_ENTRY_LOYALTY_SQL),
     ("daily_poll_leaders", ballots.DAILY_POLL_LEADERS_SQL),
     ("ballot_name_repair", ballots.BALLOT_NAME_REPAIR_SQL),
+    ("lead_by_chance", ballots.LEAD_BY_CHANCE_SQL),
 ]
 
 
@@ -72,3 +77,17 @@ def test_quarantine_splits_every_row_once(spark, scratch):
     assert countable.select("ballot_id").distinct().count() == countable.count()
     counted = counted_ballots(raw, votes)
     assert spark_rows(countable) == spark_rows(counted.select(*countable.columns))
+
+
+def test_chances_of_leads_of_any_size(spark):
+    cases = {(1, 1): -0.1249387, (3, 1): -0.5051500, (1000, 1000): -0.2933509, (5000, 1000): -633.8852,
+             (400_000, 400_000): None, (400_000, 1): None, (300_000, 299_000): None}
+    df = spark.createDataFrame(list(cases), "a int, b int")
+    got = df.select("a", "b", (log_upper_tail(F.col("a") + F.col("b"), F.col("a"), F.lit(0.5)) / math.log(10)).alias("p"))
+    for a, b, p in got.collect():
+        def log_pmf(i):
+            return (math.lgamma(a + b + 1) - math.lgamma(i + 1) - math.lgamma(a + b - i + 1) - (a + b) * math.log(2))
+
+        tail = math.fsum(math.exp(log_pmf(i) - log_pmf(a)) for i in range(a, min(a + b, a + 20_000) + 1))
+        assert abs(p - (log_pmf(a) + math.log(tail)) / math.log(10)) < 1e-7
+        assert cases[a, b] is None or abs(p - cases[a, b]) < 1e-4

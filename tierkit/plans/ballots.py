@@ -8,14 +8,16 @@ those counted ballots, or from the raw log where it audits delivery itself.
 from __future__ import annotations
 
 import datetime as dt
+from math import log
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierkit.operators.ballots import (BALLOT_COLUMNS, ENTRY, ROUND_CLOSES, ballot_reasons,
                                        counted_ballots, known_entries, normalise_channel, spelling)
+from tierkit.functions.probability import log_upper_tail
 from tierkit.functions.time import hour_start
-from tierkit.operators.ordering import global_rank, top_k_per_group
+from tierkit.operators.ordering import global_positions, global_rank, top_k_per_group
 from tierkit.session import work_dir
 from tierkit.sources.tables import read_table
 
@@ -269,6 +271,21 @@ def ballot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine_path)
 
 
+def lead_by_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each entry's lead over the next of its game would be if ballots were tosses between the two.
+
+    The chance is given as a logarithm, since large leads are less likely than
+    any double above 0.
+    """
+    counts = (_counted(spark, data_dir, *ENTRY).groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("n_ballots")))
+    placed = global_positions(counts, [F.desc("n_ballots"), "char_id"], partition_by=["game"])
+    following = placed.select("game", (F.col("position") - 1).alias("position"), F.col("char_id").alias("next_char_id"),
+                              F.col("n_ballots").alias("next_ballots"))
+    chance = log_upper_tail(F.col("n_ballots") + F.col("next_ballots"), F.col("n_ballots"), F.lit(0.5)) / log(10)
+    return (placed.join(following, ["game", "position"])
+            .select(*ENTRY, "n_ballots", "next_char_id", "next_ballots", chance.alias("log10_chance")))
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns, over the
 # tables registered as views under their own names.
 
@@ -422,3 +439,16 @@ FROM l LEFT JOIN v ON lower(regexp_replace(v.char_id, '^[\s\pZ]+|[\s\pZ]+$', '',
                     = lower(regexp_replace(l.game, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
 GROUP BY l.char_id, l.game
 """
+
+LEAD_BY_CHANCE_SQL = f"""
+WITH {COUNTED_CTE},
+t AS (SELECT char_id, game, count(*) AS a FROM counted GROUP BY char_id, game),
+o AS (SELECT *, lead(char_id) OVER w AS next_char_id, lead(a) OVER w AS b
+      FROM t WINDOW w AS (PARTITION BY game ORDER BY a DESC, char_id)),
+terms AS (SELECT o.*, lgamma(a + b + 1) - lgamma(a + k.i + 1) - lgamma(b - k.i + 1) + (a + b) * ln(0.5) AS term
+          FROM o, unnest(range(0, b + 1)) AS k(i) WHERE b IS NOT NULL)
+SELECT char_id, game, a AS n_ballots, next_char_id, b AS next_ballots,
+       (max(term) + ln(sum(exp(term - (lgamma(a + b + 1) - lgamma(a + 1) - lgamma(b + 1) + (a + b) * ln(0.5)))))) / ln(10)
+           AS log10_chance
+FROM terms GROUP BY char_id, game, a, next_char_id, b
+"""
