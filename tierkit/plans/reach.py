@@ -8,7 +8,7 @@ each class or weapon type. Names are used byte-exact, as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierkit.functions.combinatorics import choose_exact
@@ -208,6 +208,29 @@ def class_weapon_coverage_by_gender(spark: SparkSession, data_dir: str) -> DataF
                                         F.count_if(F.col("gender") == "female").alias("n_female")))
 
 
+def weapon_access_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters for every mix of story route, gender and usable weapon type, subtotals included.
+
+    Null stands for any route (or none), either gender or any weapon type. Each
+    character is brought into one row with its routes and weapon types first, so
+    every mix it fits counts it once, and nothing needs a distinct count.
+    """
+    weapons = read_table(spark, data_dir, "class_weapons").select("class_name", "weapon_type").distinct()
+    armed = (gender_eligible_reach(spark, data_dir).join(bounded_broadcast(weapons), "class_name")
+             .groupBy("char_id", "gender").agg(F.collect_set("weapon_type").alias("weapons")))
+    routes = (character_routes(read_table(spark, data_dir, "roster"))
+              .groupBy("char_id").agg(F.collect_set("route").alias("routes")))
+
+    def or_any(values: Column) -> Column:
+        return F.explode(F.concat(F.coalesce(values, F.array().cast("array<string>")), F.array(F.lit(None).cast("string"))))
+
+    return (armed.join(routes, "char_id", "left")
+            .select(or_any(F.col("routes")).alias("route"), "gender", "weapons")
+            .select("route", or_any(F.array("gender")).alias("gender"), "weapons")
+            .select("route", "gender", or_any(F.col("weapons")).alias("weapon_type"))
+            .groupBy("route", "gender", "weapon_type").agg(F.count(F.lit(1)).alias("n_characters")))
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns, over the
 # tables registered as views under their own names. Tests compare the jobs
 # with these on small inputs.
@@ -344,3 +367,21 @@ SELECT w.weapon_type, count(DISTINCT u.char_id) AS n_characters,
 FROM ({GENDER_ELIGIBLE_REACH_SQL}) u JOIN class_weapons w ON w.class_name = u.class_name
 GROUP BY w.weapon_type
 """
+
+WEAPON_ACCESS_ROLLUP_SQL = f"""
+WITH armed AS (
+    SELECT DISTINCT u.char_id, u.gender, w.weapon_type
+    FROM ({GENDER_ELIGIBLE_REACH_SQL}) u JOIN class_weapons w ON w.class_name = u.class_name
+),
+routes AS (
+    SELECT char_id, 'dawn' AS route FROM roster WHERE route_dawn
+    UNION SELECT char_id, 'dusk' FROM roster WHERE route_dusk
+    UNION SELECT char_id, 'twilight' FROM roster WHERE route_twilight
+    UNION SELECT char_id, NULL FROM roster
+)
+SELECT r.route, CASE WHEN g.kept THEN a.gender END AS gender, CASE WHEN w.kept THEN a.weapon_type END AS weapon_type,
+       count(DISTINCT a.char_id) AS n_characters
+FROM armed a JOIN routes r ON r.char_id = a.char_id
+CROSS JOIN (VALUES (true), (false)) g(kept) CROSS JOIN (VALUES (true), (false)) w(kept)
+GROUP BY ALL
+"""
