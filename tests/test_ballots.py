@@ -29,6 +29,7 @@ CASES = [
     ("daily_poll_leaders", ballots.DAILY_POLL_LEADERS_SQL),
     ("ballot_name_repair", ballots.BALLOT_NAME_REPAIR_SQL),
     ("lead_by_chance", ballots.LEAD_BY_CHANCE_SQL),
+    ("publish_poll_round", ballots.PUBLISH_POLL_ROUND_SQL),
 ]
 
 

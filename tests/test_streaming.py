@@ -82,3 +82,23 @@ def test_hourly_stream_survives_a_fast_client_clock_and_a_restart(spark, scratch
     got = spark_rows(streams.hourly_counts_stream(spark, src, _votes(spark), table, cp))
     hour = T0.replace(tzinfo=None)
     assert got == [("G", hour, 2), ("G", hour + dt.timedelta(hours=2), 1), ("G", hour + dt.timedelta(days=5), 1)]
+
+
+def test_pairing_follows_the_live_tally_through_restarts(spark, scratch):
+    src, store, cp = f"{scratch}/in", f"{scratch}/store", f"{scratch}/cp"
+    votes = spark.createDataFrame([(i, c, "G", 0) for i, c in enumerate("abcxy")], "ranking int, char_id string, game string, votes int")
+    cohorts = spark.createDataFrame([(c, "G", "left" if c in "abc" else "right") for c in "abcxy"],
+                                    "char_id string, game string, cohort string")
+
+    def pairs():
+        rows = streams.pairing_stream(spark, src, votes, cohorts, store, cp, files_per_batch=1).orderBy("position").collect()
+        return [(r.left_char_id, r.left_ballots, r.right_char_id, r.right_ballots) for r in rows]
+
+    _write(spark, [_ballot(1, 7, "b", 0), _ballot(2, 7, "y", 1), _ballot(2, 7, "y", 1)], src)
+    assert pairs() == [("b", 1, "y", 1), ("a", 0, "x", 0), ("c", 0, None, None)]
+    _write(spark, [_ballot(1, 7, "b", 0), _ballot(3, 8, "c", 5), _ballot(4, 8, "c", 5), _ballot(5, 8, "zz", 5)], src)
+    _write(spark, [_ballot(6, None, "x", 9), _ballot(7, 1, "x", 9, delay_minutes=9000), _ballot(8, 1, "a", None)], src)
+    assert pairs() == [("c", 2, "x", 2), ("b", 1, "y", 1), ("a", 0, None, None)]
+    # The checkpoint is lost after a batch was published: the batch is read again and adds nothing.
+    cp = f"{scratch}/cp2"
+    assert pairs() == [("c", 2, "x", 2), ("b", 1, "y", 1), ("a", 0, None, None)]

@@ -13,12 +13,15 @@ from math import log
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierkit.operators.ballots import (BALLOT_COLUMNS, ENTRY, ROUND_CLOSES, ballot_reasons,
-                                       counted_ballots, known_entries, normalise_channel, spelling)
+from tierkit.operators.ballots import (BALLOT_COLUMNS, ENTRY, ROUND_CLOSES, ballot_reasons, counted_ballots,
+                                       in_round, known_entries, normalise_channel, spelling)
 from tierkit.functions.probability import log_upper_tail
 from tierkit.functions.time import hour_start
+from tierkit.operators.joins import bounded_broadcast
 from tierkit.operators.ordering import global_positions, global_rank, top_k_per_group
 from tierkit.session import work_dir
+from tierkit.sources.csv_io import write_csv
+from tierkit.sources.store import replace_table
 from tierkit.sources.tables import read_table
 
 HOUR_SECONDS = 3600
@@ -207,6 +210,15 @@ def daily_poll_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.withColumn("lead_changed", F.coalesce(before != F.col("char_id"), F.lit(False)))
 
 
+def alike_entries(names: DataFrame, entries: DataFrame) -> DataFrame:
+    """``names`` with ``n_matches``, the entries that differ only in case or outer spaces, and ``entry`` if it is one."""
+    alike = [spelling(F.col(c)).alias(f"_{c}") for c in ENTRY]
+    meant = entries.groupBy(*alike).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*ENTRY)).alias("_entry"))
+    return (names.select("*", *alike).join(meant, [f"_{c}" for c in ENTRY], "left")
+            .select(*names.columns, F.coalesce("n", F.lit(0)).alias("n_matches"),
+                    F.when(F.col("n") == 1, F.col("_entry")).alias("entry")))
+
+
 def ballot_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown entry names of ballots, with the entry that differs only in case or outer spaces.
 
@@ -217,13 +229,38 @@ def ballot_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     lost = (read_table(spark, data_dir, "poll_ballots").select("ballot_id", *ENTRY).distinct()
             .groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("n_ballots"))
             .join(entries, ENTRY, "left_anti"))
-    alike = [spelling(F.col(c)).alias(f"_{c}") for c in ENTRY]
-    meant = entries.groupBy(*alike).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*ENTRY)).alias("entry"))
-    one = F.col("n") == 1
-    return (lost.select("*", *alike).join(meant, [f"_{c}" for c in ENTRY], "left")
-            .select(*ENTRY, "n_ballots", F.coalesce("n", F.lit(0)).alias("n_matches"),
-                    F.when(one, F.col("entry.char_id")).alias("entry_char_id"),
-                    F.when(one, F.col("entry.game")).alias("entry_game")))
+    return alike_entries(lost, entries).select(*ENTRY, "n_ballots", "n_matches", F.col("entry.char_id").alias("entry_char_id"),
+                                               F.col("entry.game").alias("entry_game"))
+
+
+def publish_poll_round(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The next published standings from the raw ballot log, misspelt entry names repaired.
+
+    Stores the standings as a table and as CSV, and the ballots that don't count
+    with the reason: 'unknown_entry', 'no_cast_time' or 'outside_window'. Names are
+    looked up once each, not once a ballot.
+    """
+    out = out_dir or work_dir(spark, "poll-round")
+    entries = known_entries(read_table(spark, data_dir, "poll_votes"))
+    ballots = read_table(spark, data_dir, "poll_ballots").select(*BALLOT_COLUMNS)
+    names = ballots.select(*ENTRY).distinct()
+    exact = names.join(entries, ENTRY, "left_semi").withColumn("entry", F.struct(*ENTRY))
+    repaired = alike_entries(names.join(entries, ENTRY, "left_anti"), entries).filter("entry IS NOT NULL")
+    meaning = bounded_broadcast(exact.unionByName(repaired.drop("n_matches")).checkpoint())
+    reason = (F.when(F.col("entry").isNull(), F.lit("unknown_entry"))
+              .when(F.col("cast_at").isNull(), F.lit("no_cast_time"))
+              .when(~in_round(F.col("cast_at")), F.lit("outside_window")))
+    judged = ballots.join(meaning, ENTRY, "left").withColumn("reason", reason)
+    uncounted = judged.filter("reason IS NOT NULL").select(*BALLOT_COLUMNS, "reason")
+    replace_table(uncounted.repartition("ballot_id").distinct(), f"{out}/uncounted")
+    votes = (judged.filter("reason IS NULL").select("ballot_id", "entry.*").repartition("ballot_id").distinct()
+             .groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("votes")))
+    standings = global_positions(entries.join(votes, ENTRY, "left").withColumn("votes", F.coalesce("votes", F.lit(0))),
+                                 [F.desc("votes"), *ENTRY], out="ranking")
+    replace_table(standings.select(F.col("ranking").cast("int"), *ENTRY, F.col("votes").cast("int")), f"{out}/standings")
+    stored = spark.read.parquet(f"{out}/standings")
+    write_csv(stored, f"{out}/standings_csv")
+    return stored
 
 
 def duplicate_ballot_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,3 +489,17 @@ SELECT char_id, game, a AS n_ballots, next_char_id, b AS next_ballots,
            AS log10_chance
 FROM terms GROUP BY char_id, game, a, next_char_id, b
 """
+
+PUBLISH_POLL_ROUND_SQL = f"""
+WITH repair AS ({BALLOT_NAME_REPAIR_SQL}),
+v AS (SELECT DISTINCT char_id, game FROM poll_votes),
+b AS (SELECT DISTINCT ON (ballot_id) * FROM poll_ballots
+      WHERE cast_at >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND cast_at < TIMESTAMPTZ '2026-03-23 00:00:00+00'),
+meant AS (SELECT coalesce(v.char_id, r.entry_char_id) AS char_id, coalesce(v.game, r.entry_game) AS game
+          FROM b LEFT JOIN v ON v.char_id = b.char_id AND v.game = b.game
+          LEFT JOIN repair r ON r.char_id = b.char_id AND r.game = b.game),
+n AS (SELECT char_id, game, count(*) AS votes FROM meant GROUP BY char_id, game)
+SELECT CAST(row_number() OVER (ORDER BY coalesce(n.votes, 0) DESC, v.char_id, v.game) AS INTEGER) AS ranking,
+       v.char_id, v.game, CAST(coalesce(n.votes, 0) AS INTEGER) AS votes
+FROM v LEFT JOIN n ON n.char_id = v.char_id AND n.game = v.game
+"""

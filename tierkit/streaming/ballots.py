@@ -7,6 +7,7 @@ no ballot is lost and none is counted twice.
 
 * ``ingest_ballots`` appends each ballot_id once to a stored ballots table.
 * ``tally_stream`` keeps the per-entry tally of counted ballots current.
+* ``pairing_stream`` keeps the two cohorts paired by their counted ballots.
 * ``hourly_counts_stream`` counts ballots per game and casting hour, with an
   allowed lateness of one hour that bounds its state.
 """
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierkit.operators.ballots import ENTRY, in_round, known_entries
+from tierkit.operators.ordering import global_positions
+from tierkit.sources.snapshots import Snapshot, fresh_folder, publish_snapshot, read_snapshot
 from tierkit.sources.specs import POLL_BALLOTS
 from tierkit.sources.store import replace_table
 
@@ -112,3 +115,51 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, votes: DataFrame,
     _run(query)
     return (spark.read.parquet(table_dir).groupBy("game", "hour_start")
             .agg(F.sum("n_ballots").alias("n_ballots")))
+
+
+def pair_by_ballots(cohorts: DataFrame, counts: DataFrame) -> DataFrame:
+    """The k-th left entry by counted ballots beside the k-th right one; surplus right entries dropped.
+
+    ``cohorts`` are distinct (char_id, game, cohort); entries without a row in ``counts`` have 0.
+    """
+    entries = cohorts.join(counts, ENTRY, "left").withColumn("n_ballots", F.coalesce("n_ballots", F.lit(0)))
+    placed = global_positions(entries, [F.desc("n_ballots"), *ENTRY], partition_by=["cohort"])
+
+    def side(cohort: str) -> DataFrame:
+        return placed.filter(F.col("cohort") == cohort).select(
+            F.col("position").cast("long").alias("position"), *[F.col(c).alias(f"{cohort}_{c}") for c in ENTRY],
+            F.col("n_ballots").alias(f"{cohort}_ballots"))
+
+    return side("left").join(side("right"), "position", "left")
+
+
+def pairing_stream(spark: SparkSession, source_dir: str, votes: DataFrame, cohorts: DataFrame, store: str,
+                   checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the pairing of ``pair_by_ballots`` current in ``store`` while ballots arrive.
+
+    Each batch adds its own ballots to the stored count of each entry and pairs
+    the entries anew, so its work follows the new ballots and the number of
+    entries, not the ballots counted before. Counts and pairing switch together;
+    a batch that is replayed after a stop finds its number there and adds nothing.
+    """
+    counted = (ballot_stream(spark, source_dir, files_per_batch).filter(in_round(F.col("cast_at")))
+               .join(known_entries(votes), ENTRY, "left_semi").dropDuplicates(["ballot_id"]))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        before = read_snapshot(spark, store)
+        if before.deliveries and int(before.deliveries[0]) >= batch_id:
+            # Its ballots count already, but the stream has to remember their ids.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        counts = batch.groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("n_ballots"))
+        if before.tables:
+            counts = (counts.unionByName(spark.read.parquet(before.tables["counts"]))
+                      .groupBy(*ENTRY).agg(F.sum("n_ballots").alias("n_ballots")))
+        after = Snapshot({name: fresh_folder(store, name) for name in ("counts", "pairing")}, [str(batch_id)])
+        counts.write.parquet(after.tables["counts"])
+        pair_by_ballots(cohorts, spark.read.parquet(after.tables["counts"])).write.parquet(after.tables["pairing"])
+        publish_snapshot(spark, store, after)
+
+    _run(counted.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
+    return spark.read.parquet(read_snapshot(spark, store).tables["pairing"])
