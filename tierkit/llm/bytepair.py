@@ -33,10 +33,11 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # Code points too new for the pattern's character tables; the tokeniser's own splitter knows them.
 UNKNOWN = regex.compile(r"\p{Cn}")
 
-REMEMBERED_PIECES = 300_000
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PIECES = 200_000
+REMEMBERED_PAIRS = 100_000
 LONGEST_REMEMBERED = 64
-IDS_AT_ONCE = 1_000_000
+IDS_AT_ONCE = 100_000
+TEXTS_AT_ONCE = 200
 
 
 def byte_letters() -> dict[str, int]:
@@ -65,32 +66,56 @@ class Remembered(dict):
         return result
 
 
-class BytePairs:
-    """Encoder and decoder of one vocabulary file (the JSON form of the tokenizers library)."""
+class Vocabulary:
+    """Tokens and decoder of a vocabulary file in the JSON form of the tokenizers library."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             stored = json.load(f)
         letters = byte_letters()
-        ids = stored["model"]["vocab"]
-        self.bytes_of = {i: bytes(letters[c] for c in t) for t, i in ids.items()}
+        self.bytes_of = {i: bytes(letters[c] for c in t) for t, i in stored["model"]["vocab"].items()}
+        self.special = {a["content"]: a["id"] for a in stored["added_tokens"]}
+        if any(a["single_word"] or a["lstrip"] or a["rstrip"] for a in stored["added_tokens"]):
+            raise ValueError(f"{path}: added tokens that take in their surroundings are not supported")
+        self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
+        size = max(self.bytes_of) + 1
+        self.lengths = [len(self.bytes_of.get(i, b"")) for i in range(size)]
+        self.offsets = np.concatenate(([0], np.cumsum(self.lengths)))
+        self.buffer = np.frombuffer(b"".join(self.bytes_of.get(i, b"") for i in range(size)), np.uint8)
+        self._read(path, stored["model"])
+
+    def _read(self, path: str, model: dict) -> None:
+        """Takes what else is needed from the file."""
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``; bytes that aren't UTF-8 become replacement characters."""
+        out = []
+        for first in range(0, len(ids), IDS_AT_ONCE):
+            part = ids[first:first + IDS_AT_ONCE]
+            starts = self.offsets[part]
+            lengths = self.offsets[part + 1] - starts
+            ends = np.cumsum(lengths)
+            out.append(self.buffer[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])].tobytes())
+        return b"".join(out).decode("utf-8", "replace")
+
+
+class BytePairs(Vocabulary):
+    """Encoder and decoder of one vocabulary file."""
+
+    def _read(self, path: str, model: dict) -> None:
+        ids = model["vocab"]
         self.rank: dict[tuple[int, int], int] = {}
         self.born, self.parts = {}, {}
-        for rank, merge in enumerate(stored["model"]["merges"]):
+        for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             pair, whole = (ids[left], ids[right]), ids[left + right]
             self.rank[pair] = rank
             if whole in self.born or max(self.born.get(p, -1) for p in pair) >= rank:
                 raise ValueError(f"{path}: merge {rank} is repeated or comes before its parts")
             self.born[whole], self.parts[whole] = rank, pair
-        self.special = {a["content"]: a["id"] for a in stored["added_tokens"]}
-        if any(a["single_word"] or a["lstrip"] or a["rstrip"] for a in stored["added_tokens"]):
-            raise ValueError(f"{path}: added tokens that take in their surroundings are not supported")
-        self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         by_length = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(by_length) + ")") if by_length else None
         self.splitter = ByteLevel(add_prefix_space=False)
-
         self.compatible = Remembered(lambda pair: self._compatible(*pair), REMEMBERED_PAIRS)
         self.pieces = Remembered(self._ids, REMEMBERED_PIECES)
         self.id_of, self.tokens_from = {}, ahocorasick.Automaton()
@@ -101,10 +126,6 @@ class BytePairs:
                 self.tokens_from.add_word(self.bytes_of[i][::-1].decode("latin-1"), i)
         self.tokens_from.make_automaton()
         self.shorter = {i: self._shorter(t) for t, i in self.id_of.items()}
-        size = max(self.bytes_of) + 1
-        self.lengths = [len(self.bytes_of.get(i, b"")) for i in range(size)]
-        self.offsets = np.concatenate(([0], np.cumsum(self.lengths)))
-        self.buffer = np.frombuffer(b"".join(self.bytes_of.get(i, b"") for i in range(size)), np.uint8)
 
     def _compatible(self, left: int, right: int, before: float = inf) -> bool:
         """Whether no merge up to rank ``before`` joins ``left`` and ``right`` across their border.
@@ -178,21 +199,10 @@ class BytePairs:
             pieces = [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
         return b"".join(map(self.pieces.__getitem__, pieces))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``; bytes that aren't UTF-8 become replacement characters."""
-        out = []
-        for first in range(0, len(ids), IDS_AT_ONCE):
-            part = ids[first:first + IDS_AT_ONCE]
-            starts = self.offsets[part]
-            lengths = self.offsets[part + 1] - starts
-            ends = np.cumsum(lengths)
-            out.append(self.buffer[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])].tobytes())
-        return b"".join(out).decode("utf-8", "replace")
-
 
 @lru_cache(2)
-def _loaded(name: str) -> BytePairs:
-    return BytePairs(SparkFiles.get(name))
+def _loaded(kind: type[Vocabulary], name: str) -> Vocabulary:
+    return kind(SparkFiles.get(name))
 
 
 def encode_texts(spark: SparkSession, text: Column, vocabulary: str) -> Column:
@@ -205,8 +215,9 @@ def encode_texts(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        pairs = _loaded(name)
-        ids = [pairs.encode(t) for t in texts.to_pylist()]
+        pairs = _loaded(BytePairs, name)
+        ids = [pairs.encode(t) for first in range(0, len(texts), TEXTS_AT_ONCE)
+               for t in texts.slice(first, TEXTS_AT_ONCE).to_pylist()]
         ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
         flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
         return pa.ListArray.from_arrays(pa.array(ends), flat)
@@ -221,9 +232,9 @@ def decode_ids(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        pairs = _loaded(name)
+        tokens = _loaded(Vocabulary, name)
         flat, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
-        return pa.array([pairs.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        return pa.array([tokens.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
 
     # The coalesce also keeps ids computed in Python from being computed once more for this function.
     return decoded(F.coalesce(ids, F.array().cast("array<int>")))
