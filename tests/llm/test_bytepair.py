@@ -44,7 +44,7 @@ def test_random_texts_encode_as_the_library_does(pairs, library):
     for _ in range(3000):
         agree(pairs, library, "".join(rng.choice(tokens) for _ in range(rng.randint(1, 6))))
         agree(pairs, library, "".join(rng.choice("abcdehiorstn") for _ in range(rng.randint(1, 60))))
-        agree(pairs, library, "".join(chr(rng.choice([rng.randrange(32, 900), rng.randrange(0x3000, 0xA000), 32, 10]))
+        agree(pairs, library, "".join(chr(rng.choice([rng.randrange(32, 900), rng.randrange(0x3000, 0xA000), 32, 32, 32, 10]))
                                       for _ in range(rng.randint(1, 40))))
 
 

@@ -33,8 +33,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # Code points too new for the pattern's character tables; the tokeniser's own splitter knows them.
 UNKNOWN = regex.compile(r"\p{Cn}")
 
-REMEMBERED_PIECES = 200_000
-REMEMBERED_PAIRS = 100_000
+REMEMBERED_PIECES = 150_000
+REMEMBERED_PAIRS = 60_000
 LONGEST_REMEMBERED = 64
 IDS_AT_ONCE = 100_000
 TEXTS_AT_ONCE = 200
@@ -51,16 +51,19 @@ def byte_letters() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Results of a function by key; all are forgotten when there are ``limit`` of them."""
+    """Results of a function by key: the latest ``limit`` at least, and twice as many at most."""
 
     def __init__(self, compute: Callable, limit: int):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
-        result = self.compute(key)
+        result = self.older.get(key)
+        if result is None:
+            result = self.compute(key)
         if len(key) <= LONGEST_REMEMBERED:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[key] = result
         return result
