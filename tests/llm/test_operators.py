@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tierkit.llm.jaccard import similar_classes
+from tierkit.llm.jaccard import count_sketch, may_link, similar_classes
 from tierkit.llm.licences import NOTICES, scan_licences
 from tierkit.llm.markov import score_texts
 from tierkit.llm.mixing import fit_rates, mix, rate_after
@@ -324,3 +324,17 @@ def test_empty_tables_give_empty_results(spark):
     assert docs.select(fit_toxicity(docs, labels).score(F.col("text"))).count() == 0
     assert mix(docs, np.zeros((515, 2)), {0: 0.5, 1: 0.5}).count() == 0
     assert extract_articles(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_sketches_never_rule_out_a_link():
+    rng = np.random.default_rng(3)
+    ruled_out = 0
+    for _ in range(400):
+        a = rng.integers(0, 1 << 63, int(rng.integers(1, 3000)), np.uint64)
+        b = np.concatenate((a[int(len(a) * rng.uniform(0, 0.3)):], rng.integers(0, 1 << 63, int(rng.integers(0, 300)), np.uint64)))
+        common = len(np.intersect1d(a, b))
+        linked = 100 * common >= 80 * (len(a) + len(b) - common)
+        assert may_link(count_sketch(a), count_sketch(b)) or not linked
+        other = rng.integers(0, 1 << 63, len(a), np.uint64)
+        ruled_out += not may_link(count_sketch(a), count_sketch(other))
+    assert ruled_out > 380

@@ -83,6 +83,23 @@ def _set_name(shingles: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def count_sketch(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall to each of 64 or more counters, four to eight a counter."""
+    counters = 1 << max(6, (len(shingles) // 8).bit_length())
+    return np.bincount((shingles & np.uint64(counters - 1)).astype(np.int64), minlength=counters).astype(np.int32)
+
+
+def may_link(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
+    """Whether two sets can reach the threshold by their sketches; true for every pair that does.
+
+    Common shingles fall to the same counter, so the lower counts add up to the
+    overlap at least. The longer sketch is folded to the length of the shorter.
+    """
+    width = min(len(a), len(b))
+    a, b = a.reshape(-1, width).sum(axis=0), b.reshape(-1, width).sum(axis=0)
+    return bool(np.minimum(a, b).sum() >= least_overlap(a.sum() + b.sum(), percent))
+
+
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Shingles that several texts of a block hold, with their number."""
     def counted(held: list[np.ndarray]) -> pd.DataFrame:
@@ -117,19 +134,20 @@ def frequent_shingles(texts: DataFrame, limit: int = FREQUENT) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """(id, copy, n_shingles, name, prefix) of each text; repeated sets of a task leave their prefix empty."""
+    """(id, copy, n_shingles, name, prefix, sketch) of each text; only the first of equal sets of a task has the last two."""
     order = np.argsort(frequent)
     known, rank = frequent[order], len(frequent) - order
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for b in batches:
-            sizes, names, prefixes = [], [], []
+            sizes, names, prefixes, sketches = [], [], [], []
             for s in shingle_sets(list(b["text"])):
                 name = _set_name(s)
-                prefix = np.empty(0, np.int64)
+                prefix, sketch = np.empty(0, np.int64), None
                 if len(s) and name not in seen:
                     seen.add(name)
+                    sketch = count_sketch(s)
                     if len(known):
                         at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                         s = s[np.argsort(np.where(known[at] == s, rank[at], 0), kind="stable")]
@@ -137,11 +155,13 @@ def _prefixes(texts: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame
                 sizes.append(len(s))
                 names.append(name)
                 prefixes.append(prefix)
-            yield pd.DataFrame({"id": b["id"], "copy": b["copy"], "n_shingles": sizes, "name": names, "prefix": prefixes})
+                sketches.append(sketch)
+            yield pd.DataFrame({"id": b["id"], "copy": b["copy"], "n_shingles": sizes, "name": names, "prefix": prefixes,
+                                "sketch": pd.Series(sketches, dtype=object)})
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.withColumn("copy", F.xxhash64("text")).mapInPandas(
-        cut, f"id {kind}, copy long, n_shingles long, name long, prefix array<long>")
+        cut, f"id {kind}, copy long, n_shingles long, name long, prefix array<long>, sketch array<int>")
 
 
 def _fits(n1, at1, n2, at2, percent: int):
@@ -190,10 +210,22 @@ def _likely_in(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     return texts.filter(marked(place))
 
 
+def _sketched(pairs: DataFrame, prepared: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` less those that their sketches rule out, before any text moves."""
+    @F.pandas_udf("boolean")
+    def likely(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([may_link(x, y, percent) for x, y in zip(a, b)], dtype=bool)
+
+    sketches = (prepared.filter("sketch IS NOT NULL").join(_names(pairs), "name").select("name", "sketch")
+                .dropDuplicates(["name"]))
+    both = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b"))
+    return both.filter(likely("sketch_a", "sketch_b")).select("a", "b").checkpoint()
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, prepared: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose whole sets reach the threshold.
 
-    The pairs meet one text of each set, which takes less room on the way than
+    Pairs that may link by their sketches meet one text of each set, which takes less room on the way than
     its shingles. Those texts are picked from the corpus once, for both sides of
     the pairs; the rest of the corpus mostly stays in place. Rows arrive grouped by ``a``, whose set is built once.
     """
@@ -208,6 +240,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, prepared: DataFrame, percent: in
                 links.append(100 * common >= percent * (len(held) + len(other) - common))
             yield rows.loc[links, ["a", "b"]]
 
+    pairs = _sketched(pairs, prepared, percent)
     chosen = (prepared.join(_names(pairs), "name").groupBy("name")
               .agg(F.min(F.struct("id", "copy")).alias("_one"))
               .select("name", F.col("_one.id").alias("_id"), F.col("_one.copy").alias("_copy")).checkpoint())
