@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierkit.functions.time import hour_start
 from tierkit.operators.ballots import ENTRY, in_round, known_entries
 from tierkit.operators.ordering import global_positions
 from tierkit.sources.snapshots import Snapshot, fresh_folder, publish_snapshot, read_snapshot
@@ -105,7 +106,7 @@ def hourly_counts_stream(spark: SparkSession, source_dir: str, votes: DataFrame,
                .dropDuplicatesWithinWatermark(["ballot_id"]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("game", F.date_trunc("hour", "cast_at").alias("hour_start"))
+        (batch.groupBy("game", hour_start(F.col("cast_at")).alias("hour_start"))
          .agg(F.count(F.lit(1)).alias("n_ballots"))
          .write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}"))
 
