@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierkit.llm.words import chunks, split_words
@@ -26,11 +26,12 @@ STATES = 8
 # (3 MB). Counts of rarer words are joined.
 SYMBOLS = 32_768
 COMMON_WORDS = 200_000
-# First rounds on a bounded sample find the states, full rounds fit them.
-# About so many texts, taken by a hash.
+# First rounds on a bounded sample find the states: about so many texts, taken by
+# a hash. Rounds over all texts then fit them until a round gains less than so much
+# log likelihood a token.
 SAMPLE_TEXTS = 4_000
 SAMPLE_ROUNDS = 8
-FULL_ROUNDS = 2
+LEAST_GAIN = 0.005
 _END = np.uint64(0xE0D0E0D0E0D0E0D1)
 _BLOCK_BYTES = 4_000_000
 
@@ -87,9 +88,9 @@ class Chain:
         total = np.concatenate(([0.0], np.cumsum(logs)))
         return total[bounds[1:]] - total[bounds[:-1]], steps, values, scales
 
-    def expected(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, transitions and emissions of the texts."""
-        _, steps, values, scales = self.forward(symbols, bounds)
+    def expected(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' log likelihood and their expected starts, transitions and emissions."""
+        logs, steps, values, scales = self.forward(symbols, bounds)
         moves = np.zeros(self.moves.shape)
         after = None
         for row, places in reversed(steps):
@@ -103,7 +104,7 @@ class Chain:
             values[row:row + n] *= back
         ordered = symbols[np.concatenate([p for _, p in steps])]
         emits = np.stack([np.bincount(ordered, values[:, k], len(self.emits)) for k in range(values.shape[1])], 1)
-        return values[:len(steps[0][1])].sum(axis=0), moves * self.moves, emits
+        return float(logs.sum()), values[:len(steps[0][1])].sum(axis=0), moves * self.moves, emits
 
 
 @dataclass
@@ -141,39 +142,59 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _round(texts: DataFrame, model: LanguageModel) -> Chain:
-    """One Baum-Welch round over ``texts``; each task sends its sums once."""
+def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """About ``limit`` of the words with the highest ``n``, most frequent first.
+
+    The least count that still fits comes from the number of words of each
+    count, and of the words with that count a share is taken by their hashes. So
+    what reaches the driver follows ``limit``, not the number of tasks.
+    """
+    above = F.sum("words").over(Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1))
+    # One row for each count: a corpus of N words has at most about sqrt(2 N).
+    last = (counts.groupBy("n").agg(F.count("word").alias("words")).withColumn("above", F.coalesce(above, F.lit(0)))
+            .filter(F.col("above") < limit).orderBy("n").head())
+    if last is None:
+        return pd.DataFrame({"word": np.empty(0, np.int64), "n": np.empty(0, np.int64)})
+    share = F.pmod(F.xxhash64("word"), F.lit(last.words)) < limit - last.above
+    top = counts.filter((F.col("n") > last.n) | ((F.col("n") == last.n) & share)).toPandas()
+    return top.sort_values(["n", "word"], ascending=[False, True])
+
+
+def _round(texts: DataFrame, model: LanguageModel) -> tuple[Chain, float]:
+    """One Baum-Welch round over ``texts`` and the log likelihood before it; each task sends its sums once."""
     chain, last = model.chain, len(model.symbols)
     states = len(chain.start)
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         emits, moves, starts = np.zeros(chain.emits.shape), np.zeros(chain.moves.shape), np.zeros(states)
+        likelihood = np.zeros(states)
         for b in batches:
             for _, hashes, bounds in token_hashes(list(b["text"])):
-                s, m, e = chain.expected(model.as_symbols(hashes), bounds)
+                logs, s, m, e = chain.expected(model.as_symbols(hashes), bounds)
+                likelihood[0] += logs
                 starts, moves, emits = starts + s, moves + m, emits + e
         seen = np.flatnonzero(emits.sum(axis=1))
-        rows = np.vstack([emits[seen], moves, starts])
-        # Symbols from 0; transitions and starts follow as rows of their own.
-        names = np.concatenate((seen, last + 1 + np.arange(states + 1)))
+        rows = np.vstack([emits[seen], moves, starts, likelihood])
+        # Symbols from 0; transitions, starts and the likelihood follow as rows of their own.
+        names = np.concatenate((seen, last + 1 + np.arange(states + 2)))
         yield pd.DataFrame({"row": names} | {f"s{k}": rows[:, k] for k in range(states)})
 
     sums = (texts.mapInPandas(expect, "row long, " + ", ".join(f"s{k} double" for k in range(states)))
             .groupBy("row").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)]).toPandas())
-    total = np.zeros((last + 2 + states, states))
+    total = np.zeros((last + 3 + states, states))
     total[sums["row"].to_numpy(np.int64)] = sums.drop(columns="row").to_numpy(float)
     # A few tokens' worth of the corpus shares keeps every emission possible.
     emits = total[:last + 1] + 5 * model.symbol_shares()[:, None]
-    moves, start = total[last + 1:last + 1 + states] + 0.1, total[-1] + 0.1
+    moves, start = total[last + 1:last + 1 + states] + 0.1, total[-2] + 0.1
     return Chain((start / start.sum()).astype(np.float32),
                  (moves / moves.sum(axis=1, keepdims=True)).astype(np.float32),
-                 (emits / emits.sum(axis=0)).astype(np.float32))
+                 (emits / emits.sum(axis=0)).astype(np.float32)), float(total[-1, 0])
 
 
 def fit_language_model(texts: DataFrame, counts: DataFrame, states: int = STATES) -> LanguageModel:
     """A model of ``texts`` (text as bytes) with their word ``counts``."""
     sums = counts.agg(F.sum("n"), F.count("n")).head()
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    top = most_frequent(counts, COMMON_WORDS)
     hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     whole, head = np.argsort(hashes), np.argsort(hashes[:SYMBOLS])
     model = LanguageModel(sums[0] or 0, sums[1], hashes[whole], n[whole], hashes[:SYMBOLS][head], n[:SYMBOLS][head])
@@ -189,9 +210,11 @@ def fit_language_model(texts: DataFrame, counts: DataFrame, states: int = STATES
         share = F.lit(min(1.0, SAMPLE_TEXTS / n_texts) * 1_000_000)
         sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).checkpoint()
         for _ in range(SAMPLE_ROUNDS):
-            model.chain = _round(sample, model)
-        for _ in range(FULL_ROUNDS):
-            model.chain = _round(texts, model)
+            model.chain, _ = _round(sample, model)
+        before, now = -np.inf, -np.finfo(float).max
+        while now - before >= LEAST_GAIN * model.tokens:
+            before = now
+            model.chain, now = _round(texts, model)
     return model
 
 
