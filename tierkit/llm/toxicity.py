@@ -24,7 +24,9 @@ from tierkit.llm.learning import fit_logistic, labelled_sample, sigmoid
 from tierkit.llm.words import split_words, windows
 
 EDGE = b".,;:!?*#$%&|<>()[]{}\"'-_~/\\`"
-QUOTES = ('"', "“", "”", "«", "»", "„", "‘", "’")
+QUOTES = tuple('"“”«»„‘’')
+# Around a marked word, these may stand outside the quotation mark.
+BESIDE_QUOTES = ".,;:!?()[]{}"
 # Words that report or discuss speech, and words that address a person (en, de, fr, es).
 REPORTING = frozenset(w.encode() for w in (
     "said says wrote quoted called word words term insult slur sagte schrieb wort nannte "
@@ -140,14 +142,35 @@ class LexiconAutomaton:
         return end if end is not None and (best is None or end <= best) else best
 
 
+def _mark(word: bytes) -> tuple[bool, bool]:
+    """Whether a quotation opens before this word, and whether one closes after it; marks inside a word are apostrophes."""
+    bare = word.decode("utf-8", "replace").strip(BESIDE_QUOTES)
+    if bare in QUOTES:
+        return bare in "\"“«„‘", bare in "\"”»’"
+    return bare.startswith(QUOTES), bare.endswith(QUOTES)
+
+
+def quoted(words: list[bytes], at: int) -> bool:
+    """Whether ``words[at]`` stands between an opening and a closing mark of one quotation, each at most ``WINDOW`` words off."""
+    def inside(way: range, own: int, other: int) -> bool:
+        for i in way:
+            marks = _mark(words[i])
+            # Seen from the match, the far side of another word comes second.
+            if i != at and marks[other]:
+                return False
+            if marks[own]:
+                return True
+        return False
+
+    return (inside(range(at, max(-1, at - WINDOW - 1), -1), 0, 1)
+            and inside(range(at, min(len(words), at + WINDOW + 1)), 1, 0))
+
+
 def context_score(words: list[bytes], at: int) -> float:
     """How much a match at ``words[at]`` counts: less when quoted or discussed, more when addressed."""
     around = words[max(0, at - WINDOW):at + WINDOW + 1]
-    before = b" ".join(words[max(0, at - WINDOW):at + 1]).decode("utf-8", "replace")
-    after = b" ".join(words[at:at + WINDOW + 1]).decode("utf-8", "replace")
-    quoted = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
     bare = {w.strip(EDGE) for w in around}
-    return max(0.1, 1 - 0.7 * quoted - 0.2 * bool(bare & REPORTING) + 0.2 * bool(bare & ADDRESSING))
+    return max(0.1, 1 - 0.7 * quoted(words, at) - 0.2 * bool(bare & REPORTING) + 0.2 * bool(bare & ADDRESSING))
 
 
 @dataclass
