@@ -9,6 +9,7 @@ each step; a document's rate follows from the steps alone, so no state moves.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -24,13 +25,15 @@ BUCKETS = 512
 SAMPLE_ROWS = 8_000
 MAX_STEPS = 40
 TOLERANCE = 1e-4
+# ASCII characters other than letters, digits and white space.
+SIGNS = string.punctuation.encode()
 
 
 def text_features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Features of each text and its number of words.
 
-    A constant, the shares of symbols and of distinct words, and the root
-    shares of words falling into hash buckets.
+    A constant, the number of each ASCII sign a word, the share of distinct words,
+    and the root shares of words falling into hash buckets.
     """
     rows, sizes = [], []
     for _, chunk in chunks(texts):
@@ -39,8 +42,8 @@ def text_features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         cells = of * BUCKETS + (words.hashes >> np.uint64(40)).astype(np.int64) % BUCKETS
         shares = np.bincount(cells, minlength=len(chunk) * BUCKETS).reshape(len(chunk), BUCKETS) / np.maximum(n, 1)[:, None]
         distinct = [len(np.unique(words.hashes[a:b])) / max(b - a, 1) for a, b in zip(words.bounds, words.bounds[1:])]
-        symbols = [sum(t.count(c) for c in (b"#", b"*", b"$", b"%", b"&")) / max(k, 1) for t, k in zip(chunk, n)]
-        rows.append(np.column_stack([np.ones(len(chunk)), np.minimum(symbols, 3), distinct, np.sqrt(shares)]))
+        signs = np.array([[t.count(c) for c in SIGNS] for t in chunk]).reshape(len(chunk), -1) / np.maximum(n, 1)[:, None]
+        rows.append(np.column_stack([np.ones(len(chunk)), np.minimum(signs, 3), distinct, np.sqrt(shares)]))
         sizes.append(n)
     return np.vstack(rows), np.concatenate(sizes)
 
@@ -57,7 +60,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, label: str, classes: int, ke
     rows = labelled_sample(docs, labels, label, max_rows, key, text) \
         .mapInPandas(described, "label int, x binary").toPandas()
     if rows.empty:
-        return np.zeros((BUCKETS + 3, classes))
+        return np.zeros((BUCKETS + 2 + len(SIGNS), classes))
     x = np.vstack([np.frombuffer(r, "<f4") for r in rows["x"]]).astype(float)
     return fit_softmax(x, rows["label"].to_numpy(int), classes)
 
