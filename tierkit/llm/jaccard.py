@@ -194,20 +194,23 @@ def _with_leader(percent: int):
     return lead
 
 
-def _likely_in(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``texts`` less most rows whose (id, copy) is not in ``chosen``; every row that is in it stays."""
-    place = F.pmod(F.xxhash64("id", "copy"), F.lit(MARKS))
-    words = (chosen.select(place.alias("at")).groupBy(F.expr("at div 64").alias("word"))
+def marked(keys: DataFrame, *key: Column) -> Column:
+    """True for every row whose ``key`` is a row of ``keys``, and for few others.
+
+    ``key`` has the types and order of the columns of ``keys``.
+    """
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(MARKS))
+    words = (keys.select(place.alias("at")).groupBy(F.expr("at div 64").alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 AS int)))").alias("bits")).toPandas())
     marks = np.zeros(MARKS // 64, np.int64)
     marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
 
     @F.pandas_udf("boolean")
-    def marked(at: pd.Series) -> pd.Series:
+    def is_marked(at: pd.Series) -> pd.Series:
         at = at.to_numpy(np.int64)
         return pd.Series((marks[at >> 6] >> (at & 63)) & 1 == 1)
 
-    return texts.filter(marked(place))
+    return is_marked(F.pmod(F.xxhash64(*key), F.lit(MARKS)))
 
 
 def _sketched(pairs: DataFrame, prepared: DataFrame, percent: int) -> DataFrame:
@@ -244,7 +247,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, prepared: DataFrame, percent: in
     chosen = (prepared.join(_names(pairs), "name").groupBy("name")
               .agg(F.min(F.struct("id", "copy")).alias("_one"))
               .select("name", F.col("_one.id").alias("_id"), F.col("_one.copy").alias("_copy")).checkpoint())
-    found = (_likely_in(texts.withColumn("copy", F.xxhash64("text")), chosen.toDF("name", "id", "copy"))
+    likely = marked(chosen.select("_id", "_copy"), F.col("id"), F.col("copy"))
+    found = (texts.withColumn("copy", F.xxhash64("text")).filter(likely)
              .join(chosen, F.col("copy").eqNullSafe(F.col("_copy")) & F.col("id").eqNullSafe(F.col("_id")))
              .select("name", "text").checkpoint())
     return (pairs.join(found.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
