@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tierkit.llm.jaccard import count_sketch, may_link, similar_classes
 from tierkit.llm.licences import NOTICES, scan_licences
-from tierkit.llm.markov import score_texts
+from tierkit.llm.markov import Chain, most_frequent, score_texts
 from tierkit.llm.mixing import fit_rates, mix, rate_after
 from tierkit.llm.packing import optimal_widths, pack, padding
 from tierkit.llm.phrases import edit_response, fingerprint
 from tierkit.llm.sharding import shard_manifest
-from tierkit.llm.toxicity import Entry, LexiconAutomaton, context_score, fit_toxicity
+from tierkit.llm.toxicity import Entry, LexiconAutomaton, context_score, fit_toxicity, quoted
 from tierkit.llm.words import split_words
 from tierkit.llm.wrappers import extract_articles
 
@@ -137,6 +137,36 @@ def test_quotation_counts_less_than_address():
     assert context_score(quoted, 2) < context_score(b"what a grumble it is".split(), 2) < context_score(told, 3)
 
 
+def test_only_the_two_marks_of_one_quotation_quote():
+    around = {"it doesn’t help you grumble and it won’t end": False, '"first" then grumble then "last"': False,
+              "he wrote “what a grumble it is” today": True, "„das grumble“ steht da": True, "un « grumble » de plus": True,
+              "the ‘old grumble’, again": True, '("grumble").': True, '"open grumble without an end': False}
+    for text, want in around.items():
+        words = text.encode().split()
+        assert quoted(words, next(i for i, w in enumerate(words) if b"grumble" in w)) == want, text
+
+
+def test_matches_equal_edit_distances():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, before = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(8)
+    entries = [Entry("".join(rng.choice("abc") for _ in range(n)), False, 1.0) for n in (3, 4, 5, 6, 7, 8, 9, 10, 12)]
+    found = LexiconAutomaton(entries)
+    for _ in range(3_000):
+        word = list(rng.choice(entries).text)
+        for _ in range(rng.randrange(4)):
+            i = rng.randrange(len(word) + 1)
+            word[i:i + rng.randrange(2)] = rng.choice(("", "a", "b", "c", "d"))
+        near = [(distance(e.text, "".join(word)), i) for i, e in enumerate(entries)]
+        assert found.match("".join(word)) == min((n for n in near if n[0] <= entries[n[1]].edits), default=None)
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rng = random.Random(3)
     rows, labels = [], []
@@ -185,6 +215,26 @@ def test_language_model_base_is_exact_and_model_beats_it(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_forward_recursion_sums_over_all_state_paths():
+    rng = np.random.default_rng(2)
+    start, moves, emits = rng.dirichlet(np.ones(3)), rng.dirichlet(np.ones(3), 3), rng.dirichlet(np.ones(5), 3).T
+    symbols, bounds = np.array([1, 4, 0, 2, 2, 3, 1]), np.array([0, 4, 5, 7])
+    got = Chain(start, moves, emits).forward(symbols, bounds)[0]
+    for text, lo, hi in zip(got, bounds, bounds[1:]):
+        total = 0.0
+        for path in itertools.product(range(3), repeat=int(hi - lo)):
+            p = start[path[0]] * math.prod(moves[a, b] for a, b in itertools.pairwise(path))
+            total += p * math.prod(emits[x, k] for x, k in zip(symbols[lo:hi], path))
+        assert abs(text - math.log(total)) < 1e-5
+
+
+def test_most_frequent_words_break_ties_by_hash(spark):
+    counts = spark.range(2_000).select(F.col("id").alias("word"), F.when(F.col("id") < 50, 9).otherwise(1).alias("n"))
+    top = most_frequent(counts, 400)
+    assert set(range(50)) <= set(top["word"]) and 300 < len(top) < 500
+    assert len(most_frequent(counts, 5_000)) == 2_000 and most_frequent(counts.limit(0), 10).empty
+
+
 def test_rates_meet_the_targets(spark):
     rng = np.random.default_rng(2)
     rows = [(int(n), [float(p), float(1 - p)]) for n, p in zip(rng.integers(1, 500, 300), rng.random(300))]
@@ -228,6 +278,25 @@ def test_wrapped_notices_in_comments_are_found(spark):
     assert {k: v for k, v in got.items() if v} == want
 
 
+def test_notices_are_told_from_their_nearest_relatives(spark):
+    notices = {
+        "lgpl": "You may copy this library under the terms of the GNU Lesser General Public License, version 3 or later.",
+        "agpl": "You may copy this server under the terms of the GNU Affero General Public License, version 3 or later.",
+        "gpl": "Our work is licensed under the GNU General Public License, version 3 or later.",
+        "epl": "All files here are licensed under the Eclipse Public License, version 2.0 only.",
+        "mpl": "All files here are licensed under the Mozilla Public License, version 2.0 only.",
+        "apache-2.0": "All files here are licensed under the Apache License, Version 2.0 only.",
+        "isc": "The code was released under the ISC License.", "mit": "The code was released under the MIT License.",
+        "cc-by": "The photos are licensed under CC BY 4.0.", "cc-by-sa": "The photos are licensed under CC BY-SA 4.0.",
+        "cc-by-nd": "The photos are licensed under CC BY-ND 4.0.", "cc0": "The photos are released under CC0 1.0."}
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 30) + ". " + prose(rng, 8)) for i in range(60)]
+    # Each notice ends a long line of prose.
+    rows += [(100 + k, f"{prose(rng, 40)}, {prose(rng, 20)}. {notice}") for k, notice in enumerate(notices.values())]
+    got = {r.doc_id: [n.family for n in r.notices] for r in scan_licences(table(spark, rows)).collect()}
+    assert {k: v for k, v in got.items() if v} == {100 + k: [f] for k, f in enumerate(notices)}
+
+
 def test_articles_come_without_their_surroundings(spark):
     page = ('<html><head><title>T</title><script>var a="</p><p>no";</script></head><body><nav><a href="/">Home</a></nav>'
             '<div class="cookie notice">We use cookies</div><article><h1>A &amp; B</h1><p>One <b>bo</b>ld\n word.<p>Two&nbsp;x'
