@@ -7,12 +7,12 @@ stage is written as Parquet, so a lost executor costs no earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierkit.llm import jobs
 from tierkit.llm.fertility import apply_quality_rules
-from tierkit.llm.jaccard import text_classes
+from tierkit.llm.jaccard import marked, text_classes
 from tierkit.llm.mixing import fit_domains, mix
 from tierkit.llm.packing import pack
 from tierkit.llm.toxicity import fit_toxicity
@@ -26,28 +26,53 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(model.score(F.col("text")) < 0.5)
 
 
+def _copy(text: Column) -> Column:
+    """A hash that tells texts apart that share an id."""
+    return F.xxhash64(text.cast("binary"))
+
+
+def _as_one(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``row``, so that no column of theirs clashes with one of a job's own."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; equal rows share one verdict."""
-    rejected = (apply_quality_rules(docs.withColumn("_sum", F.xxhash64("text")), jobs.vocabulary_path(),
-                                    keep=("doc_id", "_sum"))
-                .filter(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("_sum")).distinct())
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_sum")),
-                     "left_anti")
+    """Documents that pass the quality rules; equal rows share one verdict.
+
+    Only rejected documents, and the few that share a mark with one, move.
+    """
+    narrow = docs.select("doc_id", "lang", "text", _copy(F.col("text")).alias("copy"))
+    rejected = (apply_quality_rules(narrow, jobs.vocabulary_path(), keep=("doc_id", "copy"))
+                .filter(~F.col("kept")).select("doc_id", "copy").distinct().checkpoint())
+    unsure = marked(rejected, F.col("doc_id"), _copy(F.col("text")))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (_copy(F.col("row.text")) == F.col("copy"))
+    return (docs.filter(~unsure)
+            .unionByName(_as_one(docs.filter(unsure)).join(rejected, same, "left_anti").select("row.*")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies: the one of the smallest id, then of the smallest text hash.
 
     Documents without an id stay only when no document with one is like them.
+    A document that leads its class and is the only row of its id and text stays
+    where it is; only the others move.
     """
     alone = F.when(F.col("class").isNull(), F.struct("doc_id", "copy"))
-    first = (text_classes(docs).groupBy("class", alone.alias("_alone"))
-             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "copy")).alias("_first"))
-             .select(F.col("_first.doc_id").alias("_id"), F.col("_first.copy").alias("_copy")))
-    copy = F.xxhash64(F.col("text").cast("binary"))
-    same = Window.partitionBy("doc_id", copy).orderBy(F.lit(0))
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (copy == F.col("_copy")), "left_semi")
-            .withColumn("_nth", F.row_number().over(same)).filter("_nth = 1").drop("_nth"))
+    classes = text_classes(docs).select("doc_id", "copy", "class").checkpoint()
+    leaders = (classes.groupBy("class", alone.alias("alone"))
+               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "copy")).alias("first"))
+               .select("first.doc_id", "first.copy", F.lit(True).alias("leads")))
+    rows = classes.select("doc_id", "copy", F.lit(False).alias("leads"))
+    unsure = (rows.unionByName(leaders).groupBy("doc_id", "copy")
+              .agg(F.count_if(~F.col("leads")).alias("n"), F.max("leads").alias("leads"))
+              .filter("n > 1 OR NOT leads").checkpoint())
+    moves = marked(unsure.select("doc_id", "copy"), F.col("doc_id"), _copy(F.col("text")))
+    copy = _copy(F.col("row.text"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (copy == F.col("copy"))
+    nth = F.row_number().over(Window.partitionBy("row.doc_id", copy).orderBy(F.lit(0)))
+    moved = (_as_one(docs.filter(moves)).join(unsure.filter("NOT leads"), same, "left_anti")
+             .select("row", nth.alias("nth")).filter("nth = 1"))
+    return docs.filter(~moves).unionByName(moved.select("row.*"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
