@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck, spark_rows
 from tierkit.functions.probability import log_upper_tail
+from tierkit.operators import ballots as rules
 from tierkit.operators.ballots import counted_ballots
 from tierkit.plans import ballots
 
@@ -80,6 +81,17 @@ def test_quarantine_splits_every_row_once(spark, scratch):
     assert spark_rows(countable) == spark_rows(counted.select(*countable.columns))
 
 
+def test_tasks_follow_the_number_of_ballots(spark, monkeypatch):
+    monkeypatch.setattr(rules, "BALLOTS_PER_TASK", 20, raising=False)
+    monkeypatch.setattr(rules, "BROADCAST_ROW_LIMIT", 0, raising=False)
+    entries = spark.range(50).selectExpr("concat('c', id) AS char_id", "'G' AS game")
+    log = spark.range(2000).selectExpr("id % 1500 AS ballot_id", "concat('c', id % 1500 % 60) AS char_id", "'G' AS game",
+                                       "timestamp '2026-03-05 10:00:00' AS cast_at")
+    counted = counted_ballots(log, entries, ["char_id"])
+    assert counted.rdd.getNumPartitions() == 100
+    assert sorted(map(tuple, counted.collect())) == [(i, f"c{i % 60}") for i in range(1500) if i % 60 < 50]
+
+
 def test_chances_of_leads_of_any_size(spark):
     cases = {(1, 1): -0.1249387, (3, 1): -0.5051500, (1000, 1000): -0.2933509, (5000, 1000): -633.8852,
              (400_000, 400_000): None, (400_000, 1): None, (300_000, 299_000): None}

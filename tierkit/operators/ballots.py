@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierkit.operators.joins import bounded_broadcast
+from tierkit.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, has_at_most
 from tierkit.session import checkpoint_root
 
 UTC = dt.timezone.utc
@@ -23,6 +23,8 @@ ROUND_CLOSES = dt.datetime(2026, 3, 23, 0, 0, 0, tzinfo=UTC)
 
 BALLOT_COLUMNS = ["ballot_id", "voter_id", "char_id", "game", "cast_at", "received_at", "channel"]
 ENTRY = ["char_id", "game"]
+# Ballots that one task compares for repeated deliveries: some 100 MB of them.
+BALLOTS_PER_TASK = 500_000
 
 
 def in_round(cast_at: Column, opens: dt.datetime = ROUND_OPENS,
@@ -36,6 +38,16 @@ def known_entries(votes: DataFrame) -> DataFrame:
     return votes.select(*ENTRY).distinct()
 
 
+def one_per_ballot(rows: DataFrame, ballots: DataFrame) -> DataFrame:
+    """The distinct ``rows``, which come from ``ballots`` and have its ballot_id.
+
+    The number of tasks follows the number of ballots, so a task's memory does
+    not grow with the log.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-ballots.count() // BALLOTS_PER_TASK))
+    return rows.repartition(tasks, "ballot_id").distinct()
+
+
 def counted_ballots(ballots: DataFrame, votes: DataFrame, columns: list[str] | None = None,
                     opens: dt.datetime = ROUND_OPENS, closes: dt.datetime = ROUND_CLOSES) -> DataFrame:
     """One row per ballot_id that names a known entry and was cast in the round.
@@ -43,7 +55,8 @@ def counted_ballots(ballots: DataFrame, votes: DataFrame, columns: list[str] | N
     ``columns`` are the ballot columns the caller needs (all by default);
     ballot_id is always kept. The time filter reaches the Parquet scan; the
     entry check is a semi join against the entries, broadcast when proven
-    small; only then are repeated deliveries removed. They are dealt out by
+    small, else hashed in parts, so that no task sorts or holds ballots for it;
+    only then are repeated deliveries removed. They are dealt out by
     ballot_id, so when the entry check has to shuffle, adaptive execution may
     split the ballots of a favourite entry. Copies of a ballot are
     identical, so a hash ``distinct`` over the kept columns leaves exactly
@@ -52,8 +65,10 @@ def counted_ballots(ballots: DataFrame, votes: DataFrame, columns: list[str] | N
     """
     keep = list(dict.fromkeys(["ballot_id", *(columns or BALLOT_COLUMNS)]))
     valid = ballots.filter(in_round(F.col("cast_at"), opens, closes))
-    valid = valid.join(bounded_broadcast(votes.select(*ENTRY)), ENTRY, "left_semi")
-    return valid.select(*keep).repartition("ballot_id").distinct()
+    entries = votes.select(*ENTRY)
+    entries = F.broadcast(entries) if has_at_most(entries, BROADCAST_ROW_LIMIT) else entries.hint("shuffle_hash")
+    valid = valid.join(entries, ENTRY, "left_semi")
+    return one_per_ballot(valid.select(*keep), ballots)
 
 
 def normalise_channel(channel: Column) -> Column:

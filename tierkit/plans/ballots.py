@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierkit.operators.ballots import (BALLOT_COLUMNS, ENTRY, ROUND_CLOSES, ballot_reasons, counted_ballots,
-                                       in_round, known_entries, normalise_channel, spelling)
+                                       in_round, known_entries, normalise_channel, one_per_ballot, spelling)
 from tierkit.functions.probability import log_upper_tail
 from tierkit.functions.time import hour_start
 from tierkit.operators.joins import bounded_broadcast
@@ -252,8 +252,8 @@ def publish_poll_round(spark: SparkSession, data_dir: str, out_dir: str | None =
               .when(~in_round(F.col("cast_at")), F.lit("outside_window")))
     judged = ballots.join(meaning, ENTRY, "left").withColumn("reason", reason)
     uncounted = judged.filter("reason IS NOT NULL").select(*BALLOT_COLUMNS, "reason")
-    replace_table(uncounted.repartition("ballot_id").distinct(), f"{out}/uncounted")
-    votes = (judged.filter("reason IS NULL").select("ballot_id", "entry.*").repartition("ballot_id").distinct()
+    replace_table(one_per_ballot(uncounted, ballots), f"{out}/uncounted")
+    votes = (one_per_ballot(judged.filter("reason IS NULL").select("ballot_id", "entry.*"), ballots)
              .groupBy(*ENTRY).agg(F.count(F.lit(1)).alias("votes")))
     standings = global_positions(entries.join(votes, ENTRY, "left").withColumn("votes", F.coalesce("votes", F.lit(0))),
                                  [F.desc("votes"), *ENTRY], out="ranking")
