@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierkit.llm.jaccard import count_sketch, may_link, similar_classes
-from tierkit.llm.licences import NOTICES, scan_licences
+from tierkit.llm.licences import NOTICES, count_units, scan_licences
 from tierkit.llm.markov import Chain, most_frequent, score_texts
 from tierkit.llm.mixing import fit_rates, mix, rate_after
 from tierkit.llm.packing import optimal_widths, pack, padding
@@ -255,6 +255,12 @@ def test_notices_are_found_and_prose_is_not(spark):
     assert {k: v for k, v in got.items() if v} == {100 + k: [(1, f)] for k, f in enumerate(NOTICES)}
 
 
+def test_ordinary_text_is_counted_over_all_rows(spark):
+    rows = [(i, f"{i} b\nc") for i in range(6000)] + [(7000, None), (7001, " ")]
+    # Three words and two pairs of each text.
+    assert count_units(table(spark, rows)).sum() == 6000 * 5
+
+
 def test_wrapped_notices_in_comments_are_found(spark):
     notices = {
         "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "

@@ -1,12 +1,12 @@
-"""Licence notices in texts: a trained passage classifier, confirmed against templates.
+"""Licence notices in texts: a passage classifier, confirmed against templates.
 
 Lines are cut into clauses. A passage is one clause or several neighbours without
 a blank line between, since notices are wrapped, set in comments, or end a long
-line of prose. Hashed single words and word pairs of a passage feed a logistic
-regression over licence families and an unknown class. It learns from public
-notices with words dropped and replaced, and from clauses of the corpus for the
-unknown. The likeliest family counts when the passage is likely enough to be a
-notice at all, and when no other family has a template more like it.
+line of prose. Each licence family has its own chances of single words and word
+pairs, from public notices; ordinary text has those counted over the whole corpus.
+A passage's family is the one that makes its words likeliest. It counts when the
+passage is likely enough to be a notice at all, and when no other family has a
+template more like it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierkit.llm.learning import fit_softmax, softmax
+from tierkit.llm.learning import sigmoid
 from tierkit.llm.words import chunks, mix, split_words
 
 # Short public notices of common licence families.
@@ -64,15 +64,13 @@ NOTICES = {
             "This Source Code Form is subject to the terms of the Mozilla Public License."),
 }
 FAMILIES = tuple(NOTICES)
-BUCKETS = 2_048
-VARIANTS = 60
-# The unknown class learns from so many clauses of about so many texts; longer ones are left out.
-SAMPLE_TEXTS = 500
-SAMPLE_CLAUSES = 4_000
-CLAUSE_BYTES = 2_000
+BUCKETS = 1 << 14
+# Share of a notice's words that are expected to differ from the templates.
+OWN_WORDS = 0.3
 MIN_LIKENESS = 0.6
-# Share of corpus clauses that the calibrated threshold may take for a notice.
-FALSE_ALARMS = 0.001
+# Chance that a passage is a notice before its words are seen. Ordinary text makes
+# a passage look more than 1 / PRIOR times likelier as a notice at most this often.
+PRIOR = 0.001
 # From each clause on, passages end with the clause that completes so many words.
 PASSAGE_WORDS = (1, 8, 16, 24, 32, 48)
 # Blanks and comment marks around a line.
@@ -85,6 +83,10 @@ def _bare(text: bytes) -> bytes:
     return text.lower().translate(None, _PUNCTUATION)
 
 
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(BUCKETS)).astype(np.int64)
+
+
 def _units(paragraphs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words and word pairs of each paragraph, and the paragraph of each hash."""
     words = split_words([_bare(p) for p in paragraphs])
@@ -94,34 +96,49 @@ def _units(paragraphs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((words.hashes, pairs)), np.concatenate((of, of[1:][pair]))
 
 
-def _logits(paragraphs: list[bytes], weights: np.ndarray) -> np.ndarray:
-    """Class scores from the mean weight of a paragraph's words and pairs; column order as trained."""
-    hashes, of = _units(paragraphs)
-    cells = (hashes % np.uint64(BUCKETS)).astype(np.int64)
-    n = np.sqrt(np.maximum(np.bincount(of, minlength=len(paragraphs)), 1))
-    return np.stack([np.bincount(of, weights[cells, k], len(paragraphs)) / n
-                     for k in range(weights.shape[1])], 1) + weights[-1]
+def count_units(texts: DataFrame) -> np.ndarray:
+    """How many words and word pairs of all rows of ``texts`` fall to each bucket."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(BUCKETS, np.int64)
+        for b in batches:
+            for _, chunk in chunks(list(b["text"])):
+                n += np.bincount(_buckets(_units(chunk)[0]), minlength=BUCKETS)
+        held = np.flatnonzero(n)
+        yield pd.DataFrame({"bucket": held, "n": n[held]})
+
+    found = (texts.select(F.col("text").cast("binary")).mapInPandas(count, "bucket long, n long")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(BUCKETS)
+    counts[found["bucket"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts
 
 
-def _matrix(paragraphs: list[bytes]) -> np.ndarray:
-    hashes, of = _units(paragraphs)
-    cells = of * BUCKETS + (hashes % np.uint64(BUCKETS)).astype(np.int64)
-    x = np.bincount(cells, minlength=len(paragraphs) * BUCKETS).reshape(len(paragraphs), BUCKETS).astype(float)
-    return np.column_stack([x / np.sqrt(np.maximum(x.sum(axis=1), 1))[:, None], np.ones(len(paragraphs))])
+def family_weights(counts: np.ndarray) -> np.ndarray:
+    """How much likelier each family makes a word or pair of each bucket than ordinary text does, as a logarithm.
+
+    A word and the pair it is in tell much the same, so each counts half.
+    """
+    ordinary = (counts + 1) / (counts.sum() + BUCKETS)
+    families = np.zeros((BUCKETS, len(FAMILIES)))
+    for k, family in enumerate(FAMILIES):
+        for notice in NOTICES[family]:
+            units = _buckets(_units([notice.encode()])[0])
+            families[:, k] += np.bincount(units, minlength=BUCKETS) / len(units) / len(NOTICES[family])
+    return np.log((1 - OWN_WORDS) * families / ordinary[:, None] + OWN_WORDS) / 2
 
 
 def _passages(lines: list[bytes], paragraphs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First clause, end clause and class scores of every passage; ``paragraphs`` has each clause's paragraph, in order.
+    """First clause, end clause and family scores of every passage; ``paragraphs`` has each clause's paragraph, in order.
 
-    Sums of weights up to each word give the scores that ``_logits`` would.
+    A passage's score is the sum of the weights of its words and pairs, taken from sums up to each word.
     """
     words = split_words([_bare(x) for x in lines])
     of, bounds = paragraphs[words.text_of_word()], words.bounds
     pairs = mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:])
     none = np.zeros((1, weights.shape[1]))
-    singles = np.concatenate((none, np.cumsum(weights[(words.hashes % np.uint64(BUCKETS)).astype(np.int64)], axis=0)))
+    singles = np.concatenate((none, np.cumsum(weights[_buckets(words.hashes)], axis=0)))
     doubles = np.concatenate((none, np.cumsum(
-        weights[(pairs % np.uint64(BUCKETS)).astype(np.int64)] * (of[1:] == of[:-1])[:, None], axis=0)))
+        weights[_buckets(pairs)] * (of[1:] == of[:-1])[:, None], axis=0)))
     last = np.searchsorted(paragraphs, paragraphs, "right")
     firsts, ends, before = [], [], np.arange(len(lines))
     for size in PASSAGE_WORDS:
@@ -132,8 +149,13 @@ def _passages(lines: list[bytes], paragraphs: np.ndarray, weights: np.ndarray) -
         before = end
     first, end = np.concatenate(firsts), np.concatenate(ends)
     a, b = bounds[first], bounds[end]
-    sums = singles[b] - singles[a] + doubles[b - 1] - doubles[a]
-    return first, end, sums / np.sqrt(np.maximum(2 * (b - a) - 1, 1))[:, None] + weights[-1]
+    return first, end, singles[b] - singles[a] + doubles[np.maximum(b - 1, a)] - doubles[a]
+
+
+def notice_probability(scores: np.ndarray) -> float:
+    """The chance that a passage with these family scores is a notice of any family."""
+    odds = np.logaddexp.reduce(scores) - np.log(len(scores)) + np.log(PRIOR / (1 - PRIOR))
+    return float(sigmoid(odds))
 
 
 @lru_cache
@@ -153,49 +175,17 @@ def nearest_family(passage: bytes, family: str) -> float:
     return likeness[family] if likeness[family] == max(likeness.values()) else 0.0
 
 
-def fit_notices(ordinary: list[bytes]) -> tuple[np.ndarray, float]:
-    """Classifier weights and the probability that a notice must reach, from ordinary corpus clauses.
-
-    It is the probability of all families together, since a short notice
-    leaves its nearest relatives likely too.
-    """
-    rng = np.random.default_rng(11)
-    ordinary = [p for p in ordinary if max(template_likeness(p, f) for f in FAMILIES) < 0.3]
-    spare = b" ".join(ordinary).split() or [b"text"]
-    texts, classes = [], []
-    for k, family in enumerate(FAMILIES):
-        for notice in NOTICES[family]:
-            texts.append(notice.encode())
-            classes.append(k)
-            for _ in range(VARIANTS):
-                words = [spare[rng.integers(len(spare))] if rng.random() < 0.05 else w
-                         for w in notice.encode().split() if rng.random() > 0.05]
-                texts.append(b" ".join(words))
-                classes.append(k)
-    half = len(ordinary) // 2
-    texts += ordinary[:half]
-    classes += [len(FAMILIES)] * half
-    weights = fit_softmax(_matrix(texts), np.array(classes), len(FAMILIES) + 1, ridge=1e-4)
-    held_out = softmax(_logits(ordinary[half:], weights))[:, :-1].sum(axis=1) if ordinary[half:] else np.zeros(1)
-    return weights, float(max(0.5, np.quantile(held_out, 1 - FALSE_ALARMS)))
-
-
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_paragraphs, notices) of every row; each notice is (paragraph, family, probability, likeness).
 
     Paragraphs are lines with a word, counted from 0; a notice over several lines
     has the number of its first. Of passages that overlap, the one most like a
     template counts, or else the shortest. A text that is null,
-    empty or without notices has an empty list. The unknown class is learned
-    from up to ``SAMPLE_CLAUSES`` clauses of about ``SAMPLE_TEXTS`` texts.
+    empty or without notices has an empty list. What ordinary text looks like
+    is counted over all rows first.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("binary").alias("text"))
-    share = F.lit(1_000_000 * min(1.0, SAMPLE_TEXTS / max(docs.count(), 1)))
-    lines = (texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
-             .select(F.explode(F.split(F.col("text").cast("string"), "\n|" + _CLAUSE_END)).alias("line"))
-             .filter((F.length(F.trim("line")) > 0) & (F.octet_length("line") <= CLAUSE_BYTES)).dropDuplicates()
-             .orderBy(F.xxhash64("line"), "line").limit(SAMPLE_CLAUSES))
-    weights, needed = fit_notices(sorted(r.line.encode() for r in lines.collect()))
+    weights = family_weights(count_units(texts))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[tuple[bytes, str], float] = {}
@@ -223,17 +213,20 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 if not lines:
                     continue
                 first, end, scores = _passages(lines, np.array(paragraphs), weights)
-                likely = softmax(scores)[:, :-1]
                 hits = []
-                for c in np.flatnonzero(likely.sum(axis=1) >= needed):
-                    passage, family = b" ".join(lines[first[c]:end[c]]), FAMILIES[int(likely[c].argmax())]
+                # The mean over the families reaches the bound only where the largest does.
+                for c in np.flatnonzero(scores.max(axis=1) >= np.log((1 - PRIOR) / PRIOR)):
+                    probability = notice_probability(scores[c])
+                    if probability < 0.5:
+                        continue
+                    passage, family = b" ".join(lines[first[c]:end[c]]), FAMILIES[int(scores[c].argmax())]
                     if (passage, family) not in known:
                         if len(known) > 50_000:
                             known.clear()
                         known[passage, family] = nearest_family(passage, family)
                     if known[passage, family] >= MIN_LIKENESS:
                         hits.append((-known[passage, family], len(passage), int(first[c]), int(end[c]), family,
-                                     float(likely[c].sum())))
+                                     probability))
                 taken = np.zeros(len(lines), bool)
                 for likeness, _, i, j, family, probability in sorted(hits):
                     if not taken[i:j].any():
