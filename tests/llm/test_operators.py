@@ -10,13 +10,17 @@ import math
 import os
 import random
 import textwrap
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tierkit.llm import fertility
 from tierkit.llm.jaccard import count_sketch, may_link, similar_classes
+from tierkit.llm.jobs import vocabulary_path
 from tierkit.llm.licences import NOTICES, count_units, scan_licences
 from tierkit.llm.markov import Chain, most_frequent, score_texts
 from tierkit.llm.mixing import fit_rates, mix, rate_after
@@ -413,3 +417,28 @@ def test_sketches_never_rule_out_a_link():
         other = rng.integers(0, 1 << 63, len(a), np.uint64)
         ruled_out += not may_link(count_sketch(a), count_sketch(other))
     assert ruled_out > 380
+
+
+def test_a_full_cache_of_word_tokens_keeps_the_words_in_use(monkeypatch):
+    monkeypatch.setattr(fertility, "_CACHE_WORDS", 10)
+    vocabulary = fertility.WordTokens(vocabulary_path())
+    encoding, encoded = vocabulary.encoding, []
+    vocabulary.encoding = SimpleNamespace(encode_ordinary=lambda t: encoded.append(t) or encoding.encode_ordinary(t))
+    for i in range(200):
+        for word in ("common", f"rare{i}"):
+            tokens = np.frombuffer(vocabulary(word.encode()), np.int32)
+            assert list(tokens) == encoding.encode_ordinary(f" {word}")
+    assert encoded.count(" common") == 1
+    assert len(vocabulary.known) + len(vocabulary.earlier) <= 20
+
+
+def test_measuring_texts_takes_little_memory_beside_them():
+    rng = random.Random(3)
+    texts = [prose(rng, 300).encode() for _ in range(2_000)]
+    vocabulary = fertility.WordTokens(vocabulary_path())
+    tracemalloc.start()
+    try:
+        fertility.measure_texts(texts, vocabulary)
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()

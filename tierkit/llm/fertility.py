@@ -39,11 +39,18 @@ KIN_WORDS = 5
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(SYMBOLS)] = True
-_CACHE_WORDS = 300_000
+# A worker keeps the tokens of up to twice as many words.
+_CACHE_WORDS = 50_000
+# Texts measured at once: the arrays beside them take some 50 times this.
+_CHUNK_BYTES = 500_000
 
 
 class WordTokens:
-    """Tokens of single words, each taken with the space before it; words are encoded once."""
+    """Tokens of single words, each taken with the space before it, as the bytes of 32-bit numbers.
+
+    Words that keep coming are encoded once: a full cache makes way for a fresh
+    one, which takes over the words still in use.
+    """
 
     def __init__(self, path: str):
         with open(path, "rb") as f:
@@ -55,15 +62,19 @@ class WordTokens:
                 piece.decode()
             except UnicodeDecodeError:
                 self.fallback[rank] = True
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
-    def __call__(self, word: bytes) -> np.ndarray:
+    def __call__(self, word: bytes) -> bytes:
         tokens = self.known.get(word)
         if tokens is None:
             if len(self.known) >= _CACHE_WORDS:
-                self.known.clear()
-            text = " " + word.decode("utf-8", "replace")
-            tokens = self.known[word] = np.array(self.encoding.encode_ordinary(text), np.int32)
+                self.known, self.earlier = {}, self.known
+            tokens = self.earlier.get(word)
+            if tokens is None:
+                text = " " + word.decode("utf-8", "replace")
+                tokens = np.array(self.encoding.encode_ordinary(text), np.int32).tobytes()
+            self.known[word] = tokens
         return tokens
 
 
@@ -73,12 +84,12 @@ def _tokens(words: Words, vocabulary: WordTokens) -> tuple[np.ndarray, np.ndarra
         return np.empty(0, np.int32), np.zeros(len(words.bounds), np.int64)
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     pieces = [vocabulary(words.word(i)) for i in first]
-    sizes = np.array([len(p) for p in pieces])
+    sizes = np.array([len(p) for p in pieces]) // 4
     begins = np.concatenate(([0], np.cumsum(sizes)))[:-1]
     each = sizes[which]
     ends = np.concatenate(([0], np.cumsum(each)))
     at = np.arange(ends[-1]) - np.repeat(ends[:-1] - begins[which], each)
-    return np.concatenate(pieces)[at], ends[words.bounds]
+    return np.frombuffer(b"".join(pieces), np.int32)[at], ends[words.bounds]
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -124,7 +135,7 @@ def _entropy(tokens: np.ndarray) -> float:
 def measure_texts(texts: list[bytes | None], vocabulary: WordTokens) -> pd.DataFrame:
     """One row of ``SCHEMA`` and ``kin`` per text; null counts as empty."""
     parts = []
-    for _, chunk in chunks(texts):
+    for _, chunk in chunks(texts, _CHUNK_BYTES):
         words = split_words(chunk)
         buf = np.frombuffer(words.data, np.uint8)
         # Code points are the bytes that do not continue one; blanks are single bytes outside words.

@@ -73,8 +73,13 @@ def domain_shares(text: Column, weights: np.ndarray) -> Column:
             if not len(texts):
                 yield pd.DataFrame({"n_tokens": [], "shares": []})
                 continue
-            x, n = text_features(list(texts))
-            yield pd.DataFrame({"n_tokens": n, "shares": list(softmax(x @ weights))})
+            # Features take more room than their texts, so only those of a chunk are held.
+            sizes, shares = [], []
+            for _, chunk in chunks(list(texts)):
+                x, n = text_features(chunk)
+                sizes.append(n)
+                shares.extend(softmax(x @ weights))
+            yield pd.DataFrame({"n_tokens": np.concatenate(sizes), "shares": shares})
 
     return shared(text.cast("binary"))
 
