@@ -81,3 +81,19 @@ def test_a_stopped_delivery_leaves_the_earlier_tables(spark, scratch):
     assert children() == ["b", "c"]
     assert deliver(spark, (PARENTS, CHILDREN), scratch, "2", reader(second)).count() == 0
     assert children() == ["b", "c"] and read_snapshot(spark, scratch).deliveries == ["1", "2"]
+
+
+def test_a_delivery_reads_its_rows_twice_at_most(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(spec):
+        def passed(batches):
+            for b in batches:
+                reads.add(len(b))
+                yield b
+        rows = spark.range(100).select(*[F.col("id").cast("string").alias(c) for c in spec.column_names])
+        return rows.mapInPandas(passed, rows.schema)
+
+    counts = [tuple(r)[1:] for r in deliver(spark, (PARENTS, CHILDREN), scratch, "1", read).collect()]
+    assert counts == [("parents", 100, 100, 0, 0), ("children", 100, 100, 0, 0)]
+    assert reads.value <= 2 * 200

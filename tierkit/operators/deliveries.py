@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierkit.operators.validation import annotate
+from tierkit.operators.validation import REPEATED, annotate
 from tierkit.session import checkpoint_root
 from tierkit.sources.snapshots import Snapshot, fresh_folder, publish_snapshot, read_snapshot
 from tierkit.sources.specs import TableSpec
@@ -47,13 +47,31 @@ def _equal(left: Sequence[str], right: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(left, right)])
 
 
-def _keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct values of ``columns``, named so that they clash with no table's columns."""
-    return rows.select(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(columns)]).distinct()
+def _named(columns: Sequence[str], prefix: str = "_key") -> list[Column]:
+    """``columns`` under names that clash with no table's columns."""
+    return [F.col(c).alias(n) for c, n in zip(columns, _names(columns, prefix))]
 
 
-def _key_names(columns: Sequence[str]) -> list[str]:
-    return [f"_key{i}" for i in range(len(columns))]
+def _names(columns: Sequence[str], prefix: str = "_key") -> list[str]:
+    return [f"{prefix}{i}" for i in range(len(columns))]
+
+
+def _touched(spec: TableSpec, old: DataFrame, new: DataFrame, turned: dict[str, DataFrame]) -> DataFrame:
+    """Each key whose rows need a check, with its rows, its new rows and whether one ``was`` accepted.
+
+    Only keys and references move, and the rows of a key are added up before they do.
+    """
+    refers = F.lit(False)
+    for i, ref in enumerate(r for r in spec.references if r.parent in turned):
+        parents = turned[ref.parent].select(*_named(_names(ref.columns), f"_parent{i}_"), F.lit(True).alias(f"_turned{i}"))
+        old = old.join(parents, _equal(ref.columns, _names(ref.columns, f"_parent{i}_")), "left")
+        refers = refers | F.col(f"_turned{i}").isNotNull()
+    rows = (old.select(*_named(spec.key), refers.alias("check"), F.lit(0).alias("new"), F.col("accepted").alias("was"))
+            .union(new.select(*_named(spec.key), F.lit(True), F.lit(1), F.lit(None).cast("boolean"))))
+    return (rows.groupBy(*_names(spec.key))
+            .agg(F.bool_or("check").alias("check"), F.count(F.lit(1)).alias("n_rows"), F.sum("new").alias("n_new"),
+                 F.bool_or("was").alias("was"))
+            .filter("check").drop("check"))
 
 
 def deliver(spark: SparkSession, specs: Sequence[TableSpec], store: str, delivery: str,
@@ -75,26 +93,23 @@ def deliver(spark: SparkSession, specs: Sequence[TableSpec], store: str, deliver
     turned: dict[str, DataFrame] = {}
     counts = []
     for spec in specs:
-        key, names = list(spec.key), _key_names(spec.key)
+        names = _names(spec.key)
         old = _stored(spark, spec, before)
         new = read(spec).select(*spec.column_names)
-        referring = [old.join(turned[ref.parent], _equal(ref.columns, _key_names(ref.columns)), "left_semi")
-                     for ref in spec.references if ref.parent in turned]
-        touched = reduce(DataFrame.union, [_keys(rows, key) for rows in (new, *referring)]).distinct().checkpoint()
-        n_new, n_withdrawn, n_freed = new.count(), 0, 0
-        if not touched.isEmpty():
-            again = old.join(touched, _equal(key, names), "left_semi")
-            checked = annotate(again.select(*spec.column_names).union(new), spec, accepted)
-            kept = old.join(touched, _equal(key, names), "left_anti").drop("accepted")
+        touched = _touched(spec, old, new, turned).checkpoint()
+        n_keys, n_new = touched.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_new"), F.lit(0))).head()
+        n_withdrawn = n_freed = 0
+        if n_keys:
+            repeated = touched.select(*names, (F.col("n_rows") > 1).alias(REPEATED))
+            again = old.select(*spec.column_names).union(new).join(repeated, _equal(spec.key, names))
+            kept = old.join(touched.select(*names), _equal(spec.key, names), "left_anti").drop("accepted")
             after.tables[spec.name] = fresh_folder(store, spec.name)
-            (kept.unionByName(checked).withColumn("accepted", F.size("violations") == 0)
+            (kept.unionByName(annotate(again, spec, accepted)).withColumn("accepted", F.size("violations") == 0)
              .write.partitionBy("accepted").parquet(after.tables[spec.name]))
             # An accepted row is the only one of its key, so keys stand for rows.
-            held = again.select(*[F.col(k).alias(n) for k, n in zip(key, names)], "accepted").groupBy(*names).agg(
-                F.bool_or("accepted").alias("was"))
-            now = _keys(_stored(spark, spec, after).filter("accepted").join(touched, _equal(key, names), "left_semi"), key)
-            changed = (held.join(now.withColumn("is", F.lit(True)), names, "full")
-                       .filter("coalesce(was, false) <> coalesce(is, false)").checkpoint())
+            now = _stored(spark, spec, after).filter("accepted").select(*_named(spec.key, "_now"), F.lit(True).alias("is"))
+            changed = (touched.join(now, _equal(names, _names(spec.key, "_now")), "left")
+                       .filter("coalesce(was, false) <> coalesce(is, false)").select(*names, "was").checkpoint())
             n_changed, n_withdrawn, n_freed = changed.agg(F.count(F.lit(1)), F.count_if("was"), F.count_if(~F.col("was"))).head()
             if n_changed:
                 turned[spec.name] = changed.select(*names)
