@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 
 from conftest import assert_same, data_dir
+from pyspark.sql import functions as F
+
 from tierkit.operators.reach import connected_components, one_hop_reach, transitive_reach
 from tierkit.plans import reach
 
@@ -67,3 +70,19 @@ def test_team_odds_are_exact(spark):
         fits = teams < 10 ** 38
         assert r.n_users == m and r.n_teams == (teams if fits else None) and r.n_able_teams == (able if fits else None)
         assert (r.chance is None) if k > n else math.isclose(r.chance, able / teams, rel_tol=1e-9)
+
+
+def test_component_rounds_over_few_links_store_one_file_each(spark):
+    nodes = spark.range(40).withColumnRenamed("id", "node")
+    links = spark.range(39).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier = set(root.glob("rdd-*"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.component for r in connected_components(nodes, links).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(len(list(d.glob("part-*"))) for d in set(root.glob("rdd-*")) - earlier)
+    assert got == {0}
+    # The links themselves are stored once, before their number is known.
+    assert len(files) > 2 and files[:-1] == [1] * (len(files) - 1)

@@ -16,6 +16,8 @@ from tierkit.session import checkpoint_root
 
 # Cut the lineage of an iterative graph job every this many rounds.
 _CHECKPOINT_EVERY = 4
+# Links that one task of a component round reads.
+_EDGES_PER_TASK = 100_000
 
 
 def one_hop_reach(members: DataFrame, edges: DataFrame, entity: str = "char_id",
@@ -86,7 +88,8 @@ def transitive_reach(members: DataFrame, edges: DataFrame, entity: str = "char_i
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    back = F.struct(F.col("v").alias("u"), F.col("u").alias("v"))
+    return edges.select(F.explode(F.array(F.struct("u", "v"), back)).alias("_edge")).select("_edge.u", "_edge.v").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -119,14 +122,17 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "node",
     large-star and small-star steps until it stops changing, at which point
     every component is a star around its smallest node; the number of rounds
     grows with the logarithm of the component size, not with its diameter.
-    An isolated node keeps its own name.
+    An isolated node keeps its own name. The number of tasks that read the links
+    grows with the links, so that few links leave few files on disk each round.
     """
     checkpoint_root(links.sparkSession)
     edges = (links.select(F.col(left).alias("u"), F.col(right).alias("v"))
              .filter(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
              .distinct()).checkpoint()
+    tasks = edges.count() // _EDGES_PER_TASK + 1
+    edges = edges.coalesce(tasks)
     while True:
-        rewritten = _small_star(_large_star(edges)).checkpoint()
+        rewritten = _small_star(_large_star(edges)).coalesce(tasks).checkpoint()
         old = _normalised(edges).withColumn("_old", F.lit(True))
         new = _normalised(rewritten).withColumn("_new", F.lit(True))
         changed = (new.join(old, ["a", "b"], "full_outer")
